@@ -178,10 +178,7 @@ def write_mean_tables(means: DataFrame, path: str) -> None:
 def read_mean_tables(spark: SparkSession, path: str) -> DataFrame:
     cols = ["measure", "minutes", "devicename", "window_start", "window_end", "n", "mean"]
     return (
-        spark.read.schema(
-            "devicename string, window_start timestamp, window_end timestamp, n bigint, mean double, "
-            "measure string, minutes int"
-        )
+        spark.read.schema(schemas.MEANS)
         .option("basePath", path)
         .parquet(path)
         .select(*cols)
@@ -325,13 +322,6 @@ class SensorJobPaths:
         return f"{self.root}/device_docs"
 
 
-_STAGED_COLUMNS = [
-    "message_id", "value", "publish_time", "text", "valid", "epoch", "device", "devicename", "rssi",
-    "advertisement", "has_device", "has_rssi", "event_time", "utc", "temperature", "temperature_tenths",
-    "humidity", "battery", "packet_counter", "location", "reason",
-]
-
-
 def run_sensor_job(
     spark: SparkSession, data_dir: str, options: JobOptions = JobOptions(), root: str | None = None
 ) -> SensorJobPaths:
@@ -343,7 +333,7 @@ def run_sensor_job(
     """
     prepare_session(spark)
     paths = SensorJobPaths(root or new_run_dir(spark, "sensor-job"))
-    rows = classified(spark, data_dir, options.temperature_mode).select(*_STAGED_COLUMNS)
+    rows = classified(spark, data_dir, options.temperature_mode).select(*schemas.STAGED_COLUMNS)
     rows.write.mode("errorifexists").parquet(paths.staged)
     staged = spark.read.parquet(paths.staged)
     if options.on_error == "fail":

@@ -24,5 +24,24 @@ DECODED_COLUMNS = [
     "temperature", "humidity", "battery", "packet_counter", "event_time",
 ]
 LOCATED_COLUMNS = DECODED_COLUMNS[:-1] + ["location", "event_time"]
+# Every message after parsing, decoding and the room lookup; jobs stage this
+# once and derive all their outputs from it.
+STAGED_COLUMNS = [
+    "message_id", "value", "publish_time", "text", "valid", "epoch", "device", "devicename", "rssi",
+    "advertisement", "has_device", "has_rssi", "event_time", "utc", "temperature", "temperature_tenths",
+    "humidity", "battery", "packet_counter", "location", "reason",
+]
+STAGED = (
+    "message_id string, value binary, publish_time timestamp, text string, valid boolean, "
+    "epoch double, device string, devicename string, rssi int, advertisement binary, "
+    "has_device boolean, has_rssi boolean, event_time timestamp, utc string, temperature double, "
+    "temperature_tenths int, humidity int, battery int, packet_counter int, location string, reason string"
+)
+MEANS = (
+    "devicename string, window_start timestamp, window_end timestamp, n bigint, mean double, "
+    "measure string, minutes int"
+)
+QUARANTINE_COLUMNS = ["message_id", "value", "publish_time", "reason"]
+MEAN_LONG_COLUMNS = ["measure", "minutes", "devicename", "window_start", "window_end", "n", "mean"]
 MEAN_COLUMNS = ["devicename", "window_start", "window_end", "n", "mean"]
 STATE_COLUMNS = ["devicename", "trailing_15_min_temperature", "window_end"]
