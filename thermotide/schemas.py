@@ -37,9 +37,10 @@ STAGED = (
     "has_device boolean, has_rssi boolean, event_time timestamp, utc string, temperature double, "
     "temperature_tenths int, humidity int, battery int, packet_counter int, location string, reason string"
 )
+# Partition column last, where a file source places it.
 MEANS = (
     "devicename string, window_start timestamp, window_end timestamp, n bigint, mean double, "
-    "measure string, minutes int"
+    "minutes int, measure string"
 )
 QUARANTINE_COLUMNS = ["message_id", "value", "publish_time", "reason"]
 MEAN_LONG_COLUMNS = ["measure", "minutes", "devicename", "window_start", "window_end", "n", "mean"]

@@ -147,8 +147,7 @@ class SensorStream:
             means = self.spark.readStream.schema(schemas.MEANS).option("basePath", self.out("means_15")).parquet(
                 self.out("means_15")
             )
-            fifteen = means.where(F.col("measure") == "temperature")
-            return self._writer(fifteen, sink, trigger).foreachBatch(DocumentUpsert(self.out(sink))).start()
+            return self._writer(means, sink, trigger).foreachBatch(DocumentUpsert(self.out(sink))).start()
         raise ValueError(f"unknown sink {sink!r}")
 
     def _text_sink(self, lines: DataFrame, sink: str, trigger: dict) -> StreamingQuery:
@@ -204,7 +203,9 @@ class DocumentUpsert:
     """``foreachBatch`` sink merging emitted 15-minute windows into device documents.
 
     Micro-batch ``b`` writes snapshot version ``b + 1`` from the newest
-    complete snapshot.  A batch whose version is already complete is a replay
+    complete snapshot.  The temperature rows are picked inside the batch: a
+    partition-column filter on the file stream itself breaks Spark's
+    predicate pushdown once a micro-batch has no new files.  A batch whose version is already complete is a replay
     after a failure and does nothing, so every batch lands exactly once.
     """
 
@@ -214,6 +215,7 @@ class DocumentUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
+        batch = batch.where(F.col("measure") == "temperature")
         if snapshots.is_complete(spark, self.root, version) or batch.isEmpty():
             return
         current = snapshots.read_latest(spark, self.root, schemas.DEVICE_DOCS)
