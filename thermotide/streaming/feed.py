@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def publish_time_slices(messages: DataFrame, slices: int) -> list[DataFrame]:
-    """The rows cut into ``slices`` equal publish-time ranges, in order.
+def publish_time_slices(messages: DataFrame, slices: int, column: str = "publish_time") -> list[DataFrame]:
+    """The rows cut into ``slices`` equal ranges of ``column``, in order.
 
-    Only the least and greatest publish time reach the driver; every row
-    falls in exactly one slice.
+    Only the least and greatest value reach the driver; every row falls in
+    exactly one slice (rows where ``column`` is null go to the last one).
     """
-    lo, hi = messages.agg(F.min("publish_time"), F.max("publish_time")).first()
+    lo, hi = messages.agg(F.min(column), F.max(column)).first()
     if lo is None:
         return [messages]
     step = (hi - lo) / slices
@@ -27,9 +27,11 @@ def publish_time_slices(messages: DataFrame, slices: int) -> list[DataFrame]:
     for i in range(slices):
         cond = F.lit(True)
         if i > 0:
-            cond = cond & (F.col("publish_time") >= F.lit(edges[i - 1]))
+            cond = cond & (F.col(column) >= F.lit(edges[i - 1]))
         if i < slices - 1:
-            cond = cond & (F.col("publish_time") < F.lit(edges[i]))
+            cond = cond & (F.col(column) < F.lit(edges[i]))
+        else:
+            cond = cond | F.col(column).isNull()
         parts.append(messages.where(cond))
     return parts
 
