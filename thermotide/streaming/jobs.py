@@ -151,7 +151,14 @@ class SensorStream:
         raise ValueError(f"unknown sink {sink!r}")
 
     def _text_sink(self, lines: DataFrame, sink: str, trigger: dict) -> StreamingQuery:
-        return self._writer(lines, sink, trigger).format("text").partitionBy("window_start").start(self.out(sink))
+        """Archive lines, hash-partitioned on their bucket so each task writes its own folders.
+
+        A micro-batch is bounded by ``max_files_per_trigger``, so a busy
+        bucket costs one task at most one trigger's worth of its lines.
+        """
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = lines.repartition(tasks, "window_start")
+        return self._writer(spread, sink, trigger).format("text").partitionBy("window_start").start(self.out(sink))
 
     def _initial_documents(self) -> None:
         """Version 0 of the document store is the served documents before the stream."""
