@@ -21,7 +21,7 @@ from thermotide.operators import messages as msg
 from thermotide.operators import state, windows
 from thermotide.functions.sensor import bucket_name
 from thermotide.sources import archive, snapshots
-from thermotide.sources.tables import load_locations, read_table
+from thermotide.sources.tables import load_locations, read_table, spread_scan
 
 # Default point in time for the device-state-as-of report.
 DEFAULT_AS_OF = "2024-03-11 00:00:00"
@@ -34,7 +34,7 @@ DEFAULT_AS_OF = "2024-03-11 00:00:00"
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return read_table(spark, data_dir, "messages")
+    return spread_scan(read_table(spark, data_dir, "messages"))
 
 
 def decoded(spark: SparkSession, data_dir: str, temperature_mode: str = "byte_sum") -> DataFrame:
@@ -53,7 +53,7 @@ def _located(spark: SparkSession, data_dir: str, temperature_mode: str = "byte_s
 
 def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return read_table(spark, data_dir, "detections")
+    return spread_scan(read_table(spark, data_dir, "detections"))
 
 
 # ---------------------------------------------------------------------------

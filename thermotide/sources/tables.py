@@ -18,6 +18,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer splits than cores.
+
+    Parquet splits at row groups, so a small table stored as one row group is
+    read by one task, and the CPU-bound message parse would run on one core.
+    Such a scan is repartitioned round-robin; a large table already has more
+    splits than cores and is left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_stream(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
