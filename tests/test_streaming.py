@@ -63,3 +63,34 @@ def test_stream_census_rows_are_final(spark, small_dir):
 def test_fail_policy_stops_on_a_bad_message(spark, data_root, policy):
     with pytest.raises(Exception):
         batch.sensor_batch_job(spark, f"{data_root.rstrip('/')}/odd", on_error=policy)
+
+
+def test_stream_census_on_built_scans(spark, table_dir):
+    # Made-up scans: one heard only foreign devices, one spans the feed slices,
+    # one is never finished, and one holds a tie on epoch between two names.
+    import datetime as dt
+
+    base = dt.datetime(2024, 3, 16, 12, 0)
+
+    def ms(t):
+        return (t - dt.datetime(1970, 1, 1)).total_seconds() * 1000
+
+    runs_rows, det_rows = [], []
+    for s in range(12):
+        start = base + dt.timedelta(minutes=10 * s)
+        runs_rows.append((s, f"node-{s % 2}", start, None if s == 5 else start + dt.timedelta(seconds=20)))
+        for k in range(4):
+            t = ms(start + dt.timedelta(seconds=5 * k))
+            addr = "A4:C1:38:00:00:0%d" % (k % 3) if s != 3 else "A4:C1:39:00:00:01"
+            det_rows.append((s, t, addr, f"n{k % 2}", -60, None))
+    det_rows.append((7, ms(base + dt.timedelta(minutes=70, seconds=5)), "A4:C1:38:00:00:09", "zz", -50, None))
+    det_rows.append((7, ms(base + dt.timedelta(minutes=70, seconds=5)), "A4:C1:38:00:00:09", None, -50, None))
+    table_dir("scan_runs", runs_rows)
+    folder = table_dir("detections", det_rows)
+    streamed = {r.scan_id: (r.device_count, r.record_count) for r in producer.stream_scan_census(spark, folder).collect()}
+    full = {r.scan_id: (r.device_count, r.record_count) for r in batch.scan_census_job(spark, folder).collect()}
+    # The last scan stops within the delay of the newest detection and stays open.
+    assert set(streamed) == {s for s in range(11) if s != 5}
+    assert streamed == {s: full[s] for s in streamed}
+    assert streamed[3] == (0, 0)
+    assert streamed[7] == (3, 4)
