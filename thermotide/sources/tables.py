@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def spread_partitions(df: DataFrame) -> int | None:
+    """The cluster's core count when a scan of ``df`` has fewer splits than cores, else None."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return cores if df.rdd.getNumPartitions() < cores else None
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster's cores when it has fewer splits than cores.
 
@@ -26,10 +32,8 @@ def spread_scan(df: DataFrame) -> DataFrame:
     Such a scan is repartitioned round-robin; a large table already has more
     splits than cores and is left as it is, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    cores = spread_partitions(df)
+    return df.repartition(cores) if cores else df
 
 
 def read_stream(

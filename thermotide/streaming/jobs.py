@@ -80,6 +80,9 @@ class SensorStream:
     root: str
     options: JobOptions = field(default_factory=lambda: JobOptions(on_error="quarantine"))
     max_files_per_trigger: int | None = None
+    # Round-robin each micro-batch over this many tasks before the parse; for
+    # feeds of few large files, whose micro-batches have fewer splits than cores.
+    parse_partitions: int | None = None
 
     def out(self, sink: str) -> str:
         return f"{self.root}/{sink}"
@@ -93,6 +96,8 @@ class SensorStream:
         """The message stream parsed, decoded and looked up; fails on a reject under 'fail'."""
         prepare_session(self.spark)
         messages = read_stream(self.spark, self.messages_path, "messages", self.max_files_per_trigger)
+        if self.parse_partitions:
+            messages = messages.repartition(self.parse_partitions)
         rows = msg.classify(
             msg.decode_frames(msg.parse_messages(messages), self.options.temperature_mode), self.locations
         )

@@ -31,7 +31,7 @@ from thermotide.functions.sensor import millis_to_timestamp
 from thermotide.operators import detections as det
 from thermotide.plans.batch import with_message_ids
 from thermotide.sources import snapshots
-from thermotide.sources.tables import read_stream, read_table, table_path
+from thermotide.sources.tables import read_stream, read_table, spread_partitions, table_path
 from thermotide.streaming import feed
 
 PRODUCER_SINKS = ("messages", "quarantine")
@@ -51,6 +51,8 @@ class ProducerStream:
     scan_runs: DataFrame
     root: str
     census_delay: dt.timedelta = CENSUS_DELAY
+    # Round-robin each micro-batch over this many tasks (see SensorStream).
+    spread: int | None = None
 
     def out(self, sink: str) -> str:
         return f"{self.root}/{sink}"
@@ -60,7 +62,8 @@ class ProducerStream:
 
     def detections(self) -> DataFrame:
         prepare_session(self.spark)
-        return read_stream(self.spark, self.detections_path, "detections")
+        detections = read_stream(self.spark, self.detections_path, "detections")
+        return detections.repartition(self.spread) if self.spread else detections
 
     def _writer(self, df: DataFrame, sink: str, trigger: dict):
         return df.writeStream.queryName(f"{sink}-{abs(hash(self.root)) % 10**8}").option(
@@ -209,6 +212,7 @@ def producer_stream(spark: SparkSession, data_dir: str, detections_path: str | N
         detections_path or table_path(data_dir, "detections"),
         read_table(spark, data_dir, "scan_runs"),
         root or new_run_dir(spark, "producer-stream"),
+        spread=spread_partitions(read_table(spark, data_dir, "detections")),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from thermotide import schemas
 from thermotide.config import JobOptions, new_run_dir, prepare_session
 from thermotide.sources import snapshots
-from thermotide.sources.tables import load_locations, read_table, table_path
+from thermotide.sources.tables import load_locations, read_table, spread_partitions, table_path
 from thermotide.streaming import feed
 from thermotide.streaming.jobs import SensorStream, STAGE_ONE, STAGE_THREE, STAGE_TWO
 
@@ -35,6 +35,7 @@ def sensor_stream(
         docs,
         root or new_run_dir(spark, "sensor-stream"),
         options or JobOptions(on_error="quarantine"),
+        parse_partitions=spread_partitions(read_table(spark, data_dir, "messages")),
     )
 
 
