@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -26,14 +27,32 @@ def test_stream_readings_and_raw_archive_match_batch(spark, small_dir):
     assert _bag(job.archive("raw_archive")) == _bag(batch.raw_archive(spark, small_dir))
 
 
-def test_stream_windows_equal_batch_windows(spark, small_dir):
+def _final_watermark(spark, folder):
+    """Greatest event time of the messages less the two-minute delay."""
+    latest = batch.messages_ingest(spark, folder).agg(F.max("event_time")).first()[0]
+    return latest - dt.timedelta(minutes=2)
+
+
+def test_stream_windows_are_the_closed_batch_windows(spark, small_dir):
     streamed = runs.stream_temperature_mean_15m(spark, small_dir)
-    full = batch.temperature_mean_15m(spark, small_dir)
+    closed = batch.temperature_mean_15m(spark, small_dir).where(
+        F.col("window_end") <= F.lit(_final_watermark(spark, small_dir))
+    )
     assert streamed.count() > 0
-    # Every window the stream emitted holds exactly what the batch window holds.
-    joined = streamed.alias("s").join(full.alias("b"), ["devicename", "window_start"])
-    assert joined.count() == streamed.count()
-    assert joined.where((F.col("s.n") != F.col("b.n")) | (F.abs(F.col("s.mean") - F.col("b.mean")) > 1e-9)).count() == 0
+    key = ["devicename", "window_start", "window_end", "n"]
+    assert _bag(streamed.select(*key)) == _bag(closed.select(*key))
+    joined = streamed.alias("s").join(closed.alias("b"), ["devicename", "window_start"])
+    assert joined.where(F.abs(F.col("s.mean") - F.col("b.mean")) > 1e-9).count() == 0
+
+
+def test_stream_state_is_state_as_of_final_watermark(spark, small_dir):
+    streamed = runs.stream_device_state(spark, small_dir)
+    as_of = batch.device_state_as_of(spark, small_dir, _final_watermark(spark, small_dir).isoformat(sep=" "))
+    got = {r.devicename: (r.window_end, r.trailing_15_min_temperature) for r in streamed.collect()}
+    want = {r.devicename: (r.window_end, r.trailing_15_min_temperature) for r in as_of.collect()}
+    assert got.keys() == want.keys()
+    for name, (end, mean) in want.items():
+        assert got[name][0] == end and abs(got[name][1] - mean) < 1e-9
 
 
 def test_restart_matches_uninterrupted_run(spark, small_dir):
@@ -68,8 +87,6 @@ def test_fail_policy_stops_on_a_bad_message(spark, data_root, policy):
 def test_stream_census_on_built_scans(spark, table_dir):
     # Made-up scans: one heard only foreign devices, one spans the feed slices,
     # one is never finished, and one holds a tie on epoch between two names.
-    import datetime as dt
-
     base = dt.datetime(2024, 3, 16, 12, 0)
 
     def ms(t):
@@ -94,3 +111,14 @@ def test_stream_census_on_built_scans(spark, table_dir):
     assert streamed == {s: full[s] for s in streamed}
     assert streamed[3] == (0, 0)
     assert streamed[7] == (3, 4)
+
+
+def test_stream_job_documents_merge_the_served_ones(spark, small_dir):
+    from thermotide.operators import state
+    from thermotide.sources.tables import read_table
+
+    docs = runs.sensor_stream_job(spark, small_dir)
+    as_of = batch.device_state_as_of(spark, small_dir, _final_watermark(spark, small_dir).isoformat(sep=" "))
+    want = state.merge_documents(read_table(spark, small_dir, "device_docs"), as_of)
+    rounded = [F.col("devicename"), F.round("trailing_15_min_temperature", 9), F.col("window_end")]
+    assert _bag(docs.select(*rounded)) == _bag(want.select(*rounded))
