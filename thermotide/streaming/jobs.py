@@ -47,7 +47,7 @@ def located_after_watermark(rows: DataFrame) -> DataFrame:
     The condition also names ``event_time``.  Spark pushes a filter that does
     not reference the event-time column below the watermark, which would make
     the watermark follow the located readings only; this way it follows every
-    message, as the job's event-time contract says.
+    message, as the job's event-time rule requires.
     """
     keep = F.when(F.col("event_time").isNotNull(), F.col("reason").isNull()).otherwise(F.lit(False))
     return rows.where(keep)
