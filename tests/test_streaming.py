@@ -72,12 +72,11 @@ def test_stream_producer_survives_restart(spark, small_dir):
     assert _bag(streamed.select(*as_text)) == _bag(once.select(*as_text))
 
 
-def test_stream_census_rows_are_final(spark, small_dir):
+def test_stream_census_equals_the_batch_census(spark, small_dir):
     streamed = producer.stream_scan_census(spark, small_dir)
     full = batch.scan_census_job(spark, small_dir)
-    assert streamed.count() > 0
     cols = ["scan_id", "scanner", "started_at", "device_count", "record_count"]
-    assert streamed.select(*cols).exceptAll(full.select(*cols)).count() == 0
+    assert _bag(streamed.select(*cols)) == _bag(full.select(*cols))
 
 
 @pytest.mark.parametrize("policy", ["fail"])
@@ -87,8 +86,7 @@ def test_fail_policy_stops_on_a_bad_message(spark, data_root, policy):
 
 
 def test_stream_census_on_built_scans(spark, table_dir):
-    # Made-up scans: one heard only foreign devices, one spans the feed slices,
-    # one is never finished, and one holds a tie on epoch between two names.
+    # Made-up scans: one heard only foreign devices, one is never finished, and one holds a tie on epoch between two names.
     base = dt.datetime(2024, 3, 16, 12, 0)
 
     def ms(t):
@@ -108,9 +106,8 @@ def test_stream_census_on_built_scans(spark, table_dir):
     folder = table_dir("detections", det_rows)
     streamed = {r.scan_id: (r.device_count, r.record_count) for r in producer.stream_scan_census(spark, folder).collect()}
     full = {r.scan_id: (r.device_count, r.record_count) for r in batch.scan_census_job(spark, folder).collect()}
-    # The last scan stops within the delay of the newest detection and stays open.
-    assert set(streamed) == {s for s in range(11) if s != 5}
-    assert streamed == {s: full[s] for s in streamed}
+    assert set(streamed) == {s for s in range(12) if s != 5}
+    assert streamed == full
     assert streamed[3] == (0, 0)
     assert streamed[7] == (3, 4)
 

@@ -65,5 +65,5 @@ def attribute_millis(attributes: Column) -> Column:
     """The 'epoch' attribute when it is decimal text of milliseconds, else null."""
     raw = F.try_element_at(attributes, F.lit("epoch"))
     return F.when(
-        raw.rlike(r"^-?[0-9]{1,16}(\.[0-9]+)?$"), F.floor(raw.try_cast("decimal(38,9)")).try_cast("long")
+        raw.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.floor(raw.try_cast("decimal(38,9)")).try_cast("long")
     )

@@ -27,6 +27,28 @@ def _minute_ts(minute: Column) -> Column:
     return F.timestamp_micros(minute * F.lit(_MINUTE_US))
 
 
+def _minute_sums(readings: DataFrame, sums: dict[str, str]) -> DataFrame:
+    """Per device and minute with readings: their number ``n`` and the sum of each measure."""
+    return readings.groupBy("devicename", _minute_index(F.col("event_time")).alias("_minute")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(F.col(col).cast("long")).alias(f"_s_{name}") for name, col in sums.items()]
+    )
+
+
+def latest_mean(readings: DataFrame, minutes: int) -> DataFrame:
+    """Each device's mean temperature in its latest window of ``minutes``, as a state table.
+
+    The latest window starts with the last minute that has readings, so it
+    holds that minute alone and no window needs to be expanded.
+    """
+    column, unit = MEASURES["temperature"]
+    last = F.max(F.struct("_minute", "n", "_s_temperature"))
+    return _minute_sums(readings, {"temperature": column}).groupBy("devicename").agg(last.alias("_last")).select(
+        "devicename",
+        (F.col("_last._s_temperature") / (F.col("_last.n") * F.lit(unit))).alias("trailing_15_min_temperature"),
+        _minute_ts(F.col("_last._minute") + minutes).alias("window_end"),
+    )
+
+
 def sliding_means(
     readings: DataFrame,
     minutes: tuple[int, ...] = WINDOW_MINUTES,
@@ -34,25 +56,22 @@ def sliding_means(
 ) -> DataFrame:
     """Batch sliding means for several window lengths in one aggregation.
 
-    Each reading is expanded once into its (length, window) pairs from a
-    constant array, partially aggregated in the map task and shuffled once on
-    (devicename, length, window start).  Output columns: measure, minutes,
-    devicename, window_start, window_end, n, mean.
+    Readings are summed per device and minute first.  Only those sums are
+    expanded into their (length, window) pairs, from a constant array, and
+    summed again per window.  Output columns: measure, minutes, devicename,
+    window_start, window_end, n, mean.
     """
     offsets = F.array(*[F.struct(F.lit(m).alias("minutes"), F.lit(k).alias("k")) for m in minutes for k in range(m)])
     sums = {name: MEASURES[name][0] for name in measures}
-    expanded = readings.select(
-        "devicename", _minute_index(F.col("event_time")).alias("_minute"),
-        *[F.col(col).cast("long").alias(f"_s_{name}") for name, col in sums.items()],
-        F.explode(offsets).alias("_w"),
-    ).select(
+    expanded = _minute_sums(readings, sums).withColumn("_w", F.explode(offsets)).select(
         "devicename",
+        "n",
         F.col("_w.minutes").alias("minutes"),
         (F.col("_minute") - F.col("_w.k")).alias("_start"),
         *[f"_s_{name}" for name in sums],
     )
     agg = expanded.groupBy("devicename", "minutes", "_start").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(f"_s_{name}").alias(f"_s_{name}") for name in sums]
+        F.sum("n").alias("n"), *[F.sum(f"_s_{name}").alias(f"_s_{name}") for name in sums]
     )
     return _long_form(agg, measures, start=_minute_ts(F.col("_start")),
                       end=_minute_ts(F.col("_start") + F.col("minutes")))

@@ -21,7 +21,7 @@ from thermotide.operators import messages as msg
 from thermotide.operators import state, windows
 from thermotide.functions.sensor import bucket_name
 from thermotide.sources import archive, snapshots
-from thermotide.sources.tables import load_locations, read_table, spread_scan
+from thermotide.sources.tables import load_locations, read_input, read_table
 
 # Default point in time for the device-state-as-of report.
 DEFAULT_AS_OF = "2024-03-11 00:00:00"
@@ -34,7 +34,7 @@ DEFAULT_AS_OF = "2024-03-11 00:00:00"
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return spread_scan(read_table(spark, data_dir, "messages"))
+    return read_input(spark, data_dir, "messages")
 
 
 def decoded(spark: SparkSession, data_dir: str, temperature_mode: str = "byte_sum") -> DataFrame:
@@ -53,7 +53,7 @@ def _located(spark: SparkSession, data_dir: str, temperature_mode: str = "byte_s
 
 def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return spread_scan(read_table(spark, data_dir, "detections"))
+    return read_input(spark, data_dir, "detections")
 
 
 # ---------------------------------------------------------------------------
@@ -196,8 +196,9 @@ def _state_from_readings(readings: DataFrame, as_of=None) -> DataFrame:
     if as_of is not None:
         # A window ending by as_of holds only readings before as_of.
         readings = readings.where(F.col("event_time") < F.lit(as_of).cast("timestamp"))
-    means = windows.single_mean(windows.sliding_means(readings, (15,), ("temperature",)), "temperature", 15)
-    return state.latest_window_state(means, as_of)
+        means = windows.single_mean(windows.sliding_means(readings, (15,), ("temperature",)), "temperature", 15)
+        return state.latest_window_state(means, as_of)
+    return windows.latest_mean(readings, 15)
 
 
 def device_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,62 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermotide.config import shared_root
 from thermotide.functions.sensor import bucket_name
 
-# Lines per output file; a busy bucket is split over several files and tasks.
+# Lines per output file; a busy bucket is split over several files.
 DEFAULT_SHARD_ROWS = 1_000_000
-# Up to this many buckets (about 9.5 years of five-minute buckets, some 30 MB)
-# the shard counts are broadcast.
-MAX_BROADCAST_BUCKETS = 1_000_000
+# A record is one line, so line breaks within it are written as an escape character and a letter.
+_ESCAPE = "\x1b"
+_ESCAPED = ((_ESCAPE, "e"), ("\n", "n"), ("\r", "r"))
 
 
-def archive_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """(value, window_start) rows: the line and its bucket name 'yyyyMMddTHHmm'."""
-    return df.select(F.col(text_col).alias("value"), bucket_name(F.col("event_time")).alias("window_start"))
+def _one_line(text: Column) -> Column:
+    for char, letter in _ESCAPED:
+        text = F.replace(text, F.lit(char), F.lit(_ESCAPE + letter))
+    return text
 
 
-def bucket_shards(lines: DataFrame, shard_rows: int = DEFAULT_SHARD_ROWS) -> DataFrame:
-    """Per bucket, how many write shards it needs: ceil(lines / shard_rows).
+def _record(line: Column) -> Column:
+    for char, letter in reversed(_ESCAPED):
+        line = F.replace(line, F.lit(_ESCAPE + letter), F.lit(char))
+    return line
 
-    One row per bucket, so the table grows with the archive's time span, not
-    with its rows.  It is checkpointed to the shared checkpoint folder, so
-    counting and joining it does not recompute the lines.
-    """
-    shared_root(lines.sparkSession)
-    sizes = lines.groupBy("window_start").agg(F.count(F.lit(1)).alias("_rows"))
-    return sizes.select(
-        "window_start", F.ceil(F.col("_rows") / F.lit(shard_rows)).cast("int").alias("_shards")
-    ).checkpoint()
 
+def archive_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """(value, window_start) rows: the record as one line and its bucket name 'yyyyMMddTHHmm'."""
+    return df.select(_one_line(F.col(text_col)).alias("value"), bucket_name(F.col("event_time")).alias("window_start"))
 
-def write_archive(
-    lines: DataFrame, path: str, shard_rows: int = DEFAULT_SHARD_ROWS,
-    max_broadcast_buckets: int = MAX_BROADCAST_BUCKETS,
-) -> None:
-    """Write lines as text under ``window_start=<bucket>/`` folders.
 
-    A bucket is split into ``ceil(lines / shard_rows)`` shards by a hash of
-    the line, and the rows are hash-partitioned on (bucket, shard) over
-    ``spark.sql.shuffle.partitions`` tasks.  A hot bucket (even a third of
-    all lines) is spread over many tasks, and a quiet one lands whole in one
-    task.  The per-bucket shard counts are joined by broadcast when there
-    are at most ``max_broadcast_buckets`` buckets, else by a shuffle join.
+def write_archive(lines: DataFrame, path: str, shard_rows: int = DEFAULT_SHARD_ROWS) -> None:
+    """Write lines as text under ``window_start=<bucket>/`` folders, in one pass.
+
+    The rebalancing shuffle brings a bucket's lines together and, from the
+    sizes it sees, splits busy buckets over several tasks and joins quiet ones.
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` sets the size of a task.
     """
-    spark = lines.sparkSession
-    shards = bucket_shards(lines, shard_rows)
-    if shards.count() <= max_broadcast_buckets:
-        shards = F.broadcast(shards)
-    salted = lines.join(shards, "window_start").withColumn(
-        "_salt", F.pmod(F.xxhash64("value"), F.col("_shards"))
-    )
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     (
-        salted.repartition(tasks, "window_start", "_salt")
-        .select("value", "window_start")
+        lines.hint("rebalance", "window_start")
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", shard_rows)
         .partitionBy("window_start")
@@ -66,11 +48,11 @@ def write_archive(
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The whole archive: one row per line, with its folder's bucket name."""
+    """The whole archive: one row per record, as it was written, with its folder's bucket name."""
     return (
         spark.read.format("text")
         .option("basePath", path)
         .schema("value string, window_start string")
         .load(path)
-        .select("value", "window_start")
+        .select(_record(F.col("value")).alias("value"), "window_start")
     )

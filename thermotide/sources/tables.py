@@ -8,6 +8,8 @@ from pyspark.sql.window import Window
 
 from thermotide import schemas
 
+INPUT_PARTITIONS = "spark.thermotide.inputPartitions"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -18,22 +20,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def spread_partitions(df: DataFrame) -> int | None:
-    """The cluster's core count when a scan of ``df`` has fewer splits than cores, else None."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return cores if df.rdd.getNumPartitions() < cores else None
+def input_partitions(spark: SparkSession) -> int | None:
+    """The number of tasks to deal an input to before it is parsed, if one is set.
 
+    Off by default.  Parquet splits at row groups, so a small table stored as
+    one row group is parsed by one task; setting ``spark.thermotide.inputPartitions``
+    deals its rows to that many, at the price of a shuffle.
+    """
+    number = spark.conf.get(INPUT_PARTITIONS, "")
+    return int(number) if number else None
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer splits than cores.
 
-    Parquet splits at row groups, so a small table stored as one row group is
-    read by one task, and the CPU-bound message parse would run on one core.
-    Such a scan is repartitioned round-robin; a large table already has more
-    splits than cores and is left as it is, so no shuffle is added at scale.
-    """
-    cores = spread_partitions(df)
-    return df.repartition(cores) if cores else df
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that is about to be parsed, dealt out if the session asks for it."""
+    table, tasks = read_table(spark, data_dir, name), input_partitions(spark)
+    return table.repartition(tasks) if tasks else table
 
 
 def read_stream(

@@ -7,39 +7,28 @@ own checkpoint under ``root/_checkpoints/<sink>``:
   exactly-once Parquet file sink, so a stop and restart at any point neither
   loses nor repeats a message.
 * ``quarantine``: publishable detections that carry no thermometer frame.
-* ``census``: per finished scan, its device and record counts, emitted once
-  the detections' event time has moved past the scan's stop.
-
-The census keeps one state row per open scan and vendor address: the latest
-detection's ``(epoch, name)``.  That state is bounded by the devices heard in
-the open scans, not by the detections, and a scan's rows leave it when the
-scan is emitted.
+* ``census``: the device and record counts of each finished scan.  The stream
+  follows ``scan_runs``; as finished scans arrive, the batch census runs over
+  the detections of those scans alone.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermotide import schemas
 from thermotide.config import new_run_dir, prepare_session
-from thermotide.functions.sensor import millis_to_timestamp
 from thermotide.operators import detections as det
 from thermotide.plans.batch import with_message_ids
 from thermotide.sources import snapshots
-from thermotide.sources.tables import read_stream, read_table, spread_partitions, table_path
+from thermotide.sources.tables import input_partitions, read_stream, read_table, table_path
 from thermotide.streaming import feed
 
 PRODUCER_SINKS = ("messages", "quarantine")
-CENSUS_COLUMNS = ["scan_id", "scanner", "started_at", "stopped_at", "device_count", "record_count", "batch"]
-# How long after a scan's stop detections of it may still arrive.
-CENSUS_DELAY = dt.timedelta(minutes=1)
-# How long an open scan's devices are kept without its stop being reached.
-CENSUS_RETENTION = dt.timedelta(hours=6)
+CENSUS_COLUMNS = ["scan_id", "scanner", "started_at", "device_count", "record_count", "batch"]
 
 
 @dataclass
@@ -48,9 +37,8 @@ class ProducerStream:
 
     spark: SparkSession
     detections_path: str
-    scan_runs: DataFrame
+    scan_runs_path: str
     root: str
-    census_delay: dt.timedelta = CENSUS_DELAY
     # Round-robin each micro-batch over this many tasks (see SensorStream).
     spread: int | None = None
 
@@ -78,12 +66,16 @@ class ProducerStream:
             bad = det.rejected_detections(self.detections())
             return self._writer(bad, sink, trigger).format("parquet").start(self.out(sink))
         if sink == "census":
-            vendor = det.vendor_detections(self.detections()).select("scan_id", "address", "epoch", "name")
-            return self._writer(vendor, sink, trigger).foreachBatch(
-                CensusState(self.out(sink), self.scan_runs, self.census_delay)
-            ).start()
+            finished = read_stream(self.spark, self.scan_runs_path, "scan_runs").where("stopped_at is not null")
+            return self._writer(finished, sink, trigger).foreachBatch(self._write_census).start()
         raise ValueError(f"unknown sink {sink!r}")
 
+    def _write_census(self, scans: DataFrame, batch_id: int) -> None:
+        """Count what the batch's scans heard; a repeated batch writes the same rows again."""
+        detections = scans.sparkSession.read.schema(schemas.TABLES["detections"]).parquet(self.detections_path)
+        heard = detections.join(scans.select("scan_id"), "scan_id", "left_semi")
+        det.scan_census(heard, scans).write.mode("overwrite").parquet(f"{self.out('census')}/rows/batch={batch_id}")
+
     def messages(self) -> DataFrame:
         return self.spark.read.schema(schemas.MESSAGES).parquet(self.out("messages"))
 
@@ -93,7 +85,7 @@ class ProducerStream:
     def census(self) -> DataFrame:
         rows = f"{self.out('census')}/rows"
         schema = (
-            "scan_id bigint, scanner string, started_at timestamp, stopped_at timestamp, "
+            "scan_id bigint, scanner string, started_at timestamp, "
             "device_count bigint, record_count bigint, batch bigint"
         )
         if not snapshots.path_exists(self.spark, rows):
@@ -101,92 +93,6 @@ class ProducerStream:
         return self.spark.read.schema(schema).parquet(rows).select(*CENSUS_COLUMNS)
 
 
-class CensusState:
-    """``foreachBatch`` sink keeping the open scans' devices and emitting closed scans.
-
-    Event time is the detection's epoch.  After batch ``b`` the watermark is
-    the greatest detection time seen through ``b`` less the delay; a scan
-    closes in the batch where the watermark first reaches its stop, and its
-    census row (zero counts when no vendor device was heard) is written then.
-    Detections of a scan that closed in an earlier batch are late and left
-    out.  Open-scan state older than ``retention`` behind the watermark (scans
-    that never finish) is dropped.
-
-    Layout: ``progress/batch=<b>`` (greatest detection time through ``b``),
-    ``rows/batch=<b>`` (the scans closed in ``b``) and versioned snapshots
-    ``state/version=<b+1>``.  The state version is written last and is the
-    batch's commit: a replayed batch whose version is complete does nothing,
-    one that is not rewrites the same rows.
-    """
-
-    STATE = "scan_id bigint, address string, latest struct<epoch:double,name:string>"
-
-    def __init__(self, root: str, scan_runs: DataFrame, delay: dt.timedelta,
-                 retention: dt.timedelta = CENSUS_RETENTION):
-        self.root = root
-        self.scan_runs = scan_runs
-        self.delay = delay
-        self.retention = retention
-
-    def _previous_max(self, spark: SparkSession, batch_id: int):
-        if batch_id == 0:
-            return None
-        earlier = spark.read.schema("max_time timestamp, batch bigint").parquet(f"{self.root}/progress")
-        return earlier.where(F.col("batch") < batch_id).agg(F.max("max_time")).first()[0]
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1
-        state_root = f"{self.root}/state"
-        if snapshots.is_complete(spark, state_root, version):
-            return
-        rows = batch.withColumn("_time", millis_to_timestamp(F.col("epoch")))
-        previous_max = self._previous_max(spark, batch_id)
-        seen = rows.agg(F.max("_time")).first()[0]
-        new_max = max([t for t in (previous_max, seen) if t is not None], default=None)
-        spark.createDataFrame([(new_max,)], "max_time timestamp").write.mode("overwrite").parquet(
-            f"{self.root}/progress/batch={batch_id}"
-        )
-        state = snapshots.read_latest(spark, state_root, self.STATE)
-        if state is None:
-            state = spark.createDataFrame([], self.STATE)
-        finished = self.scan_runs.where(F.col("stopped_at").isNotNull()).select(
-            "scan_id", "scanner", "started_at", "stopped_at"
-        )
-        old_wm = previous_max - self.delay if previous_max is not None else None
-        if old_wm is not None:
-            closed = finished.where(F.col("stopped_at") <= F.lit(old_wm)).select("scan_id")
-            rows = rows.join(closed, "scan_id", "left_anti")
-        partial = rows.groupBy("scan_id", "address").agg(F.max(F.struct("epoch", "name")).alias("latest"))
-        merged = (
-            state.unionByName(partial).groupBy("scan_id", "address").agg(F.max("latest").alias("latest"))
-        ).checkpoint()
-        if new_max is None:
-            snapshots.write_version(merged, state_root, version)
-            return
-        new_wm = new_max - self.delay
-        closing = finished.where(F.col("stopped_at") <= F.lit(new_wm))
-        if old_wm is not None:
-            closing = closing.where(F.col("stopped_at") > F.lit(old_wm))
-        per_name = merged.join(closing.select("scan_id"), "scan_id").groupBy("scan_id", "latest.name").agg(
-            F.count(F.lit(1)).alias("devices")
-        )
-        totals = per_name.groupBy("scan_id").agg(
-            F.count(F.lit(1)).alias("device_count"), F.sum("devices").alias("record_count")
-        )
-        census = closing.join(totals, "scan_id", "left").select(
-            "scan_id", "scanner", "started_at", "stopped_at",
-            F.coalesce("device_count", F.lit(0)).cast("bigint").alias("device_count"),
-            F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"),
-            F.lit(batch_id).cast("bigint").alias("batch"),
-        )
-        census.write.mode("overwrite").parquet(f"{self.root}/rows/batch={batch_id}")
-        keep = merged.join(closing.select("scan_id"), "scan_id", "left_anti").where(
-            millis_to_timestamp(F.col("latest.epoch")) >= F.lit(new_wm - self.retention)
-        )
-        snapshots.write_version(keep, state_root, version)
-
-
 def _run_in_slices(job: ProducerStream, sinks: tuple[str, ...], detections: DataFrame, feed_dir: str,
                    slices: int, stop_after: int | None) -> None:
     """Land detections in epoch slices while the queries run; optionally stop and restart them."""
@@ -210,9 +116,9 @@ def producer_stream(spark: SparkSession, data_dir: str, detections_path: str | N
     return ProducerStream(
         spark,
         detections_path or table_path(data_dir, "detections"),
-        read_table(spark, data_dir, "scan_runs"),
+        table_path(data_dir, "scan_runs"),
         root or new_run_dir(spark, "producer-stream"),
-        spread=spread_partitions(read_table(spark, data_dir, "detections")),
+        spread=input_partitions(spark),
     )
 
 
@@ -235,10 +141,7 @@ def stream_producer_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_scan_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The census rows the stream emitted for scans it has moved past.
-
-    Scans whose stop lies within the delay of the newest detection stay open
-    until later detections arrive, as on a live feed.
-    """
-    job = sliced_producer(spark, data_dir, ("census",), slices=3)
+    """The census of every finished scan, as the stream writes it."""
+    job = producer_stream(spark, data_dir)
+    job.start("census", {"availableNow": True}).awaitTermination()
     return job.census()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from thermotide import schemas
 from thermotide.config import JobOptions, new_run_dir, prepare_session
 from thermotide.sources import snapshots
-from thermotide.sources.tables import load_locations, read_table, spread_partitions, table_path
+from thermotide.sources.tables import load_locations, input_partitions, read_table, table_path
 from thermotide.streaming import feed
 from thermotide.streaming.jobs import SensorStream, STAGE_ONE, STAGE_THREE, STAGE_TWO
 
@@ -35,7 +35,7 @@ def sensor_stream(
         docs,
         root or new_run_dir(spark, "sensor-stream"),
         options or JobOptions(on_error="quarantine"),
-        parse_partitions=spread_partitions(read_table(spark, data_dir, "messages")),
+        parse_partitions=input_partitions(spark),
     )
 
 
@@ -92,14 +92,15 @@ def sensor_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_reading_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print each located reading to the console as it arrives.
 
-    The console sink shows every row of a micro-batch, untruncated.  Returns
+    The console sink shows every row of a micro-batch, untruncated.  It brings
+    them to the driver, so a micro-batch is one landed file.  Returns
     the staged readings that were printed.
     """
     job = sensor_stream(spark, data_dir)
     job.run_available_now(("readings",))
     readings = job.table("readings").select(*schemas.LOCATED_COLUMNS)
     printer = (
-        spark.readStream.schema(readings.schema).parquet(job.out("readings"))
+        spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(job.out("readings"))
         .writeStream.format("console").option("numRows", 2**31 - 1).option("truncate", False)
         .option("checkpointLocation", job.checkpoint("console")).trigger(availableNow=True).start()
     )
