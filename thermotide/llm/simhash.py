@@ -157,18 +157,24 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
     keyed = fingerprints.select("fingerprint", F.explode(_keys(F.col("fingerprint"))).alias("key"))
+    # Most keys with two members are shared by chance; the pair is judged without gathering it.
+    pairs = (
+        keyed.groupBy("key")
+        .agg(F.count("*").alias("members"), F.max("fingerprint").alias("a"), F.min("fingerprint").alias("b"))
+        .where((F.col("members") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+    )
     tiles = (
-        tiled(keyed, "key", F.col("fingerprint"), TILE_ROWS)
+        tiled(keyed, "key", F.col("fingerprint"), TILE_ROWS, least=3)
         .groupBy("key", "tile_a", "tile_b")
         .agg(F.collect_list("fingerprint").alias("members"))
     )
-    return (
+    gathered = (
         tiles.withColumn("lowest", _lowest(max_bits, F.col("members")))
         .select(F.explode(F.arrays_zip("members", "lowest")).alias("link"))
         .select(F.col("link.members").alias("a"), F.col("link.lowest").alias("b"))
         .where("a <> b")
-        .distinct()
     )
+    return pairs.select("a", "b").union(gathered).distinct()
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", max_bits: int = MAX_BITS) -> DataFrame:

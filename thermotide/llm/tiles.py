@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def tiled(rows: DataFrame, group: str, member: Column, tile_rows: int) -> DataFrame:
-    """Spread each group of two or more rows over tiles of bounded size.
+def tiled(rows: DataFrame, group: str, member: Column, tile_rows: int, least: int = 2) -> DataFrame:
+    """Spread each group of at least ``least`` rows over tiles of bounded size.
 
     A group is split by a hash of ``member`` into parts of about ``tile_rows``
     rows, and every pair of parts (a part with itself too) is one tile.  So any
     two rows of a group meet in at least one tile, and a group with a third of
     all rows becomes many small tasks.  Adds ``tile_a`` <= ``tile_b``, the
-    tile's parts, and ``part``, the row's own.  Groups of one row are left out.
+    tile's parts, and ``part``, the row's own.  Smaller groups are left out.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("members")).where("members > 1")
+    sizes = rows.groupBy(group).agg(F.count("*").alias("members")).where(F.col("members") >= least)
     parts = F.ceil(F.col("members") / tile_rows)
     return (
         rows.join(sizes, group)
