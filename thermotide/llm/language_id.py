@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from thermotide.llm.token_counts import WORD_START
-from thermotide.llm.vocabulary import REMEMBERED
+from thermotide.llm.vocabulary import REMEMBERED_WORDS
 
 UNKNOWN = "und"
 # Labelled texts per language that a model is learned from, at most.
 LEARNED_TEXTS = 400
 LEARNING_STEPS = 3
+# Texts whose words are counted at a time, to bound a worker's memory.
+TEXTS_AT_ONCE = 256
 # Runs of letters; longer ones are scored in parts.
 LONGEST_WORD = 24
 _WORDS = re.compile(r"[^\W\d_]{1,%d}" % LONGEST_WORD)
@@ -124,10 +126,10 @@ class LanguageModel:
 
     def _remember(self, words: set[str]) -> None:
         new = [w for w in words if w not in self._places]
-        if not self._places or len(self._places) + len(new) > REMEMBERED:
+        if not self._places or len(self._places) + len(new) > REMEMBERED_WORDS:
             self._places.clear()
             new = list(words)
-            self._scores = np.empty((max(REMEMBERED, len(new)), len(self.languages)))
+            self._scores = np.empty((max(REMEMBERED_WORDS, len(new)), len(self.languages)))
         if new:
             first = len(self._places)
             self._scores[first : first + len(new)] = self.word_scores(new)
@@ -185,9 +187,10 @@ def learn_languages(
     def words(texts: pd.Series) -> pd.Series:
         return texts.map(words_of)
 
+    # LEARNED_TEXTS ids for each language: small enough to send everywhere.
     found = (
         labelled.select(id_col, text_col, lang_col)
-        .join(chosen, id_col)
+        .join(F.broadcast(chosen), id_col)
         .select(F.col(lang_col).alias("lang"), F.explode(words(text_col)).alias("word"))
         .groupBy("lang", "word")
         .count()
@@ -205,7 +208,11 @@ def predicted(text: Column, model: Broadcast) -> Column:
 
     @pandas_udf("lang_pred string, score double")
     def of(texts: pd.Series) -> pd.DataFrame:
-        languages, scores = model.value.predict(texts.to_list())
+        languages, scores = [], []
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            found = model.value.predict(texts.iloc[first : first + TEXTS_AT_ONCE].to_list())
+            languages += found[0]
+            scores += found[1]
         return pd.DataFrame({"lang_pred": languages, "score": scores})
 
     return of(text)
