@@ -20,17 +20,18 @@ from pyspark.sql.functions import pandas_udf
 from tokenizers import Tokenizer
 
 from thermotide.llm.staging import free_name, placed, stage
-from thermotide.llm.vocabulary import Memo
+from thermotide.llm.vocabulary import REMEMBERED_PARTS, REMEMBERED_WORDS, Memo
 
 # Buckets of the hashed token counts, dimensions of the curve's space and bits of each.
-BUCKETS = 1024
+BUCKETS = 256
 DIMENSIONS = 3
 BITS = 16
 
-# How the tokenizer splits lower-case ASCII text; other text goes through its own splitter.
-_ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+# How the tokenizer splits lower-case text of the first 256 characters; in these,
+# Python counts fractions and raised digits as parts of words, the tokenizer as numbers.
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\s\w]|_)+")
 # Python takes these for white space, the tokenizer does not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class WordTokenizer:
@@ -43,23 +44,29 @@ class WordTokenizer:
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_str(definition.decode())
-        self._words = Memo(self._word)
-        self._parts = Memo(self._part)
+        self._tokenizer.encode_special_tokens = True
+        self._words = Memo(self._word, REMEMBERED_WORDS)
+        self._parts = Memo(self._part, REMEMBERED_PARTS)
 
     def _part(self, part: str) -> bytes:
-        return np.array([t.id for t in self._tokenizer.model.tokenize(part)], dtype="<u4").tobytes()
+        """Ids of a normalised part; what is not printable ASCII is first written as byte characters."""
+        if not (part.isascii() and part.isprintable()):
+            part = "".join(piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(part))
+        return b"".join([t.id.to_bytes(4, "little") for t in self._tokenizer.model.tokenize(part)])
 
     def _word(self, word: str) -> bytes:
-        if word.isascii() and word.isprintable():
-            parts = _ASCII_PARTS.findall(word.lower())
-        else:
-            normal = self._tokenizer.normalizer.normalize_str(word)
-            parts = [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-        return b"".join(map(self._parts.__getitem__, parts))
+        if word.isascii() or max(word) < "\u0100":
+            if word.isalpha():
+                return self._parts[word.lower()]
+            return b"".join(map(self._parts.__getitem__, _PARTS.findall(word.lower())))
+        return self._other(word)
+
+    def _other(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if _SEPARATORS.search(text):
-            return self._word(text)
+        if any(c in text for c in _SEPARATORS):
+            return self._other(text)
         return b"".join(map(self._words.__getitem__, text.split()))
 
 
@@ -70,16 +77,19 @@ def word_tokenizer(definition: bytes) -> WordTokenizer:
 
 @lru_cache(maxsize=1)
 def _directions() -> np.ndarray:
-    return np.random.default_rng(11).standard_normal((BUCKETS, DIMENSIONS))
+    return np.random.default_rng(11).standard_normal((BUCKETS, DIMENSIONS), dtype=np.float32)
 
 
-def document_point(ids: np.ndarray) -> np.ndarray:
-    """A document's cell on the grid that the curve runs through."""
-    hashed = (ids.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(22)
-    counts = np.sqrt(np.bincount(hashed, minlength=BUCKETS))
-    place = counts @ _directions() / max(np.linalg.norm(counts), 1)
+def document_points(documents: list[bytes]) -> np.ndarray:
+    """Each document's cell on the grid that the curve runs through, from its packed ids."""
+    counts = np.zeros((len(documents), BUCKETS), dtype=np.float32)
+    for row, ids in zip(counts, documents):
+        hashed = (np.frombuffer(ids, dtype="<u4") * np.uint32(2654435761)) >> np.uint32(24)
+        row[:] = np.bincount(hashed, minlength=BUCKETS)
+    np.sqrt(counts, out=counts)
+    places = counts @ _directions() / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
     # Projections of unit vectors rarely leave -4 to 4; those that do share the border cells.
-    return np.clip((place + 4) / 8 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
+    return np.clip((places + 4) / 8 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -112,9 +122,7 @@ def with_tokens(docs: DataFrame, definition: Broadcast, end_id: int, text_col: s
     def of(texts: pd.Series) -> pd.DataFrame:
         encode, end = word_tokenizer(definition.value).encode, np.array([end_id], dtype="<u4").tobytes()
         ids = [encode(t or "") + end for t in texts]
-        points = [document_point(np.frombuffer(b, dtype="<u4")) for b in ids]
-        keys = hilbert_keys(np.array(points, dtype=np.int64).reshape(-1, DIMENSIONS), BITS)
-        return pd.DataFrame({"ids": ids, "curve": keys})
+        return pd.DataFrame({"ids": ids, "curve": hilbert_keys(document_points(ids), BITS)})
 
     return docs.withColumn("tokens", of(text_col))
 
@@ -136,6 +144,7 @@ def pack(
         .select(id_col, F.monotonically_increasing_id().alias(row), "tokens.*")
         .withColumn("doc_tokens", (F.length("ids") / 4).cast("bigint")),
         "packing-tokens",
+        compression="snappy",
     )
     order = [F.col("curve"), F.col(id_col), F.col(row)]
     starts = placed(tokens.select(row, id_col, "curve", "doc_tokens"), order, "first", "packing-order", "doc_tokens")
@@ -155,7 +164,8 @@ def pack(
 
     sequences = F.sequence(F.floor(first / length), F.floor(last / length))
     return (
-        tokens.join(starts.select(row, "first"), row)
+        # Hashing the short side spares sorting the ids.
+        tokens.join(starts.select(row, "first").hint("shuffle_hash"), row)
         .select(id_col, F.explode(F.transform(sequences, piece)).alias("piece"))
         .select(id_col, "piece.*")
     )

@@ -11,14 +11,14 @@ from thermotide.config import new_run_dir
 _BLOCK_BIT = 33
 
 
-def stage(df: DataFrame, job: str) -> DataFrame:
+def stage(df: DataFrame, job: str, compression: str = "zstd") -> DataFrame:
     """Write df once under the shared folder and read it back.
 
     Later steps start from the written table, so losing executors costs no
     more than the step that is running, and row ids made before it stay put.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
-from thermotide.llm.vocabulary import Memo
+from thermotide.llm.vocabulary import REMEMBERED_PARTS, Memo
 
 # Stands before each word in the vocabulary's tokens.
 WORD_START = "▁"
@@ -54,7 +54,7 @@ class TokenCounter:
                     self._fail[at], more = self._step(self._fail[parent], char)
                     self._popped[at] = self._popped[parent] + more
                 todo.append(at)
-        self._words = Memo(lambda word: self.count_word(WORD_START + word))
+        self._words = Memo(lambda word: self.count_word(WORD_START + word), REMEMBERED_PARTS)
 
     def _step(self, at: int, char: str) -> tuple[int, int]:
         """The state after one more character, and the tokens completed on the way."""

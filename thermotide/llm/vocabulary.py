@@ -7,8 +7,10 @@ import os
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# Values one memo holds at most; it starts afresh when full.
-REMEMBERED = 1_000_000
+# Values a memo holds at most; it starts afresh when full.  Parts of words take
+# longer to work out than the words made of them, and there are fewer.
+REMEMBERED_PARTS = 900_000
+REMEMBERED_WORDS = 400_000
 # Longer strings are rare and not worth remembering.
 LONGEST_REMEMBERED = 64
 
@@ -16,13 +18,14 @@ LONGEST_REMEMBERED = 64
 class Memo(dict):
     """A dict that works out missing values and keeps a bounded number of them."""
 
-    def __init__(self, work_out):
+    def __init__(self, work_out, capacity: int):
         super().__init__()
         self._work_out = work_out
+        self._capacity = capacity
 
     def __missing__(self, key):
         value = self._work_out(key)
-        if len(self) >= REMEMBERED:
+        if len(self) >= self._capacity:
             self.clear()
         if len(key) <= LONGEST_REMEMBERED:
             self[key] = value
