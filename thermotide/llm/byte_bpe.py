@@ -9,6 +9,7 @@ proportion to its length, and the ids equal those of merging pair by pair.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import ahocorasick
@@ -19,12 +20,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
-from thermotide.llm.vocabulary import REMEMBERED_PARTS, REMEMBERED_WORDS, Memo
+from thermotide.llm.vocabulary import LETTERS, NUMBERS, REMEMBERED_PARTS, SPACES, Memo, is_latin, matches
 
 # How texts are split before merging: contractions, letters, digits, the rest, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Longer texts are split lazily, without a list of all their pieces.
-_LONG_TEXT = 1 << 20
+# The same for texts of the first 256 characters only.
+_LATIN_PATTERN = (
+    rf" ?[{LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[{NUMBERS}]+| ?[^{LETTERS}{NUMBERS}{SPACES}]+"
+    rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+)
 
 
 class ByteBpe:
@@ -38,10 +42,9 @@ class ByteBpe:
         self._tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self._tokens[rank] = token
-        self._split = regex.compile(SPLIT_PATTERN)
+        self._split, self._split_latin = regex.compile(SPLIT_PATTERN), re.compile(_LATIN_PATTERN)
         self._side_by_side = Memo(lambda pair: self.merged(pair[0] + pair[1]) == [*pair], REMEMBERED_PARTS)
         self._pieces = Memo(self._pack, REMEMBERED_PARTS)
-        self._words = Memo(self._pack_word, REMEMBERED_WORDS)
         # pyahocorasick reads text, so each byte becomes the character of the same number.
         self._finder = ahocorasick.Automaton()
         # A node's branches are searched in the order they were added: frequent ones first.
@@ -86,24 +89,9 @@ class ByteBpe:
     def _pack(self, piece: str) -> bytes:
         return b"".join([self._ranks[t].to_bytes(4, "little") for t in self.tokens_of(piece.encode())])
 
-    def _pack_word(self, word: str) -> bytes | None:
-        """A word after one space; None if white space at its edges belongs to a longer run."""
-        if not word or word[0].isspace() or word[-1].isspace():
-            return None
-        return b"".join(map(self._pieces.__getitem__, self._split.findall(" " + word)))
-
     def encode(self, text: str) -> bytes:
-        # No piece reaches over a single space, so most texts fall into words that recur.
-        first, *words = text.split(" ")
-        packed = list(map(self._words.__getitem__, words))
-        if None not in packed and not first[-1:].isspace():
-            packed.insert(0, b"".join(map(self._pieces.__getitem__, self._split.findall(first))))
-            return b"".join(packed)
-        if len(text) < _LONG_TEXT:
-            pieces = self._split.findall(text)
-        else:
-            pieces = (m.group() for m in self._split.finditer(text))
-        return b"".join(map(self._pieces.__getitem__, pieces))
+        split = self._split_latin if is_latin(text) else self._split
+        return b"".join(map(self._pieces.__getitem__, matches(split, text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))

@@ -20,16 +20,25 @@ from pyspark.sql.functions import pandas_udf
 from tokenizers import Tokenizer
 
 from thermotide.llm.staging import free_name, placed, stage
-from thermotide.llm.vocabulary import REMEMBERED_PARTS, REMEMBERED_WORDS, Memo
+from thermotide.llm.vocabulary import (
+    NUMBERS,
+    REMEMBERED_PARTS,
+    SMALL_LETTERS,
+    SPACES,
+    Memo,
+    is_latin,
+    matches,
+)
 
 # Buckets of the hashed token counts, dimensions of the curve's space and bits of each.
 BUCKETS = 256
 DIMENSIONS = 3
 BITS = 16
 
-# How the tokenizer splits lower-case text of the first 256 characters; in these,
-# Python counts fractions and raised digits as parts of words, the tokenizer as numbers.
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\s\w]|_)+")
+# How the tokenizer splits lower-case text of the first 256 characters.
+_PARTS = re.compile(
+    rf"[{SMALL_LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{NUMBERS}]|[^{SMALL_LETTERS}{NUMBERS}{SPACES}]+"
+)
 # Python takes these for white space, the tokenizer does not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -37,37 +46,36 @@ _SEPARATORS = "\x1c\x1d\x1e\x1f"
 class WordTokenizer:
     """Token ids of a tokenizer that lower-cases, drops white space and merges within words.
 
-    Words and their parts are remembered, so the tokenizer's model only sees
-    new ones.  Ids are packed as little-endian unsigned 32-bit integers, and
-    special tokens in a text are ordinary text.
+    Parts of words are remembered, so the tokenizer's model only sees new ones.
+    Ids are packed as little-endian unsigned 32-bit integers, and special tokens
+    in a text are ordinary text.
     """
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_str(definition.decode())
         self._tokenizer.encode_special_tokens = True
-        self._words = Memo(self._word, REMEMBERED_WORDS)
+        self._model = self._tokenizer.model
+        self._packed = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         self._parts = Memo(self._part, REMEMBERED_PARTS)
 
     def _part(self, part: str) -> bytes:
         """Ids of a normalised part; what is not printable ASCII is first written as byte characters."""
         if not (part.isascii() and part.isprintable()):
             part = "".join(piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(part))
-        return b"".join([t.id.to_bytes(4, "little") for t in self._tokenizer.model.tokenize(part)])
+        return b"".join([self._packed[t.id] for t in self._model.tokenize(part)])
 
-    def _word(self, word: str) -> bytes:
-        if word.isascii() or max(word) < "\u0100":
-            if word.isalpha():
-                return self._parts[word.lower()]
-            return b"".join(map(self._parts.__getitem__, _PARTS.findall(word.lower())))
-        return self._other(word)
+    def _latin(self, text: str) -> bytes:
+        return b"".join(map(self._parts.__getitem__, matches(_PARTS, text.lower())))
 
     def _other(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        if is_latin(text):
+            return self._latin(text)
         if any(c in text for c in _SEPARATORS):
             return self._other(text)
-        return b"".join(map(self._words.__getitem__, text.split()))
+        return b"".join([self._latin(w) if is_latin(w) else self._other(w) for w in text.split()])
 
 
 @lru_cache(maxsize=2)
