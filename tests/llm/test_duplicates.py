@@ -78,15 +78,21 @@ def test_fingerprints_within_the_limit_share_a_key():
     assert all(len(np.intersect1d(a, b)) for a, b in pairs)
 
 
+def test_the_sign_bit_counts_as_one_differing_bit():
+    rows = np.array([[5, 5 ^ (-1 << 63) ^ 0b1110, 1 << 40 | 0xFFFF], [7, -1, -1 << 63 | 7]])
+    assert simhash.lowest_linked(rows, 4).tolist() == [[rows[0, 1]] * 2 + [rows[0, 2]], [rows[1, 2], -1, rows[1, 2]]]
+
+
 @pytest.mark.parametrize("tile_rows", [4, 512])
 def test_near_copies_match_brute_force(spark, monkeypatch, tile_rows):
     monkeypatch.setattr(simhash, "TILE_ROWS", tile_rows)
     rand = random.Random(4)
+    bits = [1 << b for b in range(63)] + [-1 << 63]
     prints = [0, 0, -1]
     for _ in range(12):
         prints.append(rand.getrandbits(64) - (1 << 63))
         for _ in range(12):
-            prints.append(prints[-1] ^ sum(1 << b for b in rand.sample(range(63), rand.randrange(7))))
+            prints.append(prints[-1] ^ sum(rand.sample(bits, rand.randrange(7))))
     ids = rand.sample(range(1000), len(prints))
     of = dict(zip(ids, prints))
     want = lowest_reachable(ids, lambda a, b: ((of[a] ^ of[b]) & (1 << 64) - 1).bit_count() <= 4)

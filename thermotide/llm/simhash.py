@@ -120,7 +120,9 @@ def _keys(fingerprints: Column) -> Column:
 
 def lowest_linked(members: np.ndarray, max_bits: int) -> np.ndarray:
     """For each row of fingerprints: per member, the lowest one reachable by links within the row."""
-    linked = np.bitwise_count(members[:, :, None] ^ members[:, None, :]) <= max_bits
+    # Of signed integers, bitwise_count would count the bits of the absolute value.
+    bits = members.view(np.uint64)
+    linked = np.bitwise_count(bits[:, :, None] ^ bits[:, None, :]) <= max_bits
     low = members
     while True:
         lower = np.where(linked, low[:, None, :], np.iinfo(np.int64).max).min(axis=2)
