@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 from thermotide.llm import exact_copies, jobs, language_id, simhash
 from thermotide.llm.staging import stage
 
-# Documents whose likeliest language is less sure than this are rejected.
-MIN_LANGUAGE_SCORE = 0.5
+# Log-probability per character in the likeliest language below which a document is rejected.
+# Ordinary texts have about -2 and single rare words about -5; letters that no language uses have -12 to -18.
+MIN_LANGUAGE_FIT = -10.0
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that fit no language clearly."""
+    """Drop documents without a letter and those that fit none of the learned languages.
+
+    A text that fits several languages alike stays.  If no document has a
+    language to learn from, all documents with a letter stay.
+    """
     model = jobs.learned_model(spark, docs)
-    language = language_id.predicted(F.col("text"), model)
-    known = (F.col("language.lang_pred") != language_id.UNKNOWN) & (F.col("language.score") >= MIN_LANGUAGE_SCORE)
-    return docs.withColumn("language", language).where(known).drop("language")
+    return docs.where(language_id.language_fit(F.col("text"), model) >= MIN_LANGUAGE_FIT)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

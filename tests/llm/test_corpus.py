@@ -101,3 +101,16 @@ def test_pipeline_keeps_one_of_each_text(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(120))
+
+
+def test_language_stage_keeps_texts_that_fit_several_languages_or_have_none_to_fit(spark):
+    rand = random.Random(10)
+    # Invented texts: the three languages have some words in common.
+    rows = [(i, f"taxi hotel {made_up_text(rand, lang, 12)}", lang) for i, lang in enumerate(list(SYLLABLES) * 20)]
+    rows += [(100, "taxi", None), (101, "hotel taxi", None), (102, "ᚠᚢᚦᚨᚱᚲ ᚠᚢᚦ", None), (103, "12 .", None), (104, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {*range(60), 100, 101}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in corpus_pipeline.identify_language(spark, unlabelled, "").collect()} == {*range(60), 100, 101, 102}

@@ -152,6 +152,26 @@ class LanguageModel:
             scores.append(float(1 / np.exp(total - total[best]).sum()))
         return languages, scores
 
+    def fits(self, texts: list[str | None]) -> list[float | None]:
+        """Log-probability per character of each text in its likeliest language.
+
+        A word's start counts as a character, so that short words are judged
+        like long ones.  None for a text without a letter.  If no language was
+        learned, nothing speaks against a text and all others get zero.
+        """
+        counted = [Counter(words_of(t)) for t in texts]
+        if not self.languages:
+            return [0.0 if words else None for words in counted]
+        self._remember({w for words in counted for w in words})
+        found: list[float | None] = []
+        for words in counted:
+            if not words:
+                found.append(None)
+                continue
+            total = np.fromiter(words.values(), dtype=float) @ self._scores[[self._places[w] for w in words]]
+            found.append(float(total.max()) / sum((len(w) + 1) * n for w, n in words.items()))
+        return found
+
 
 def fit(languages: list[str], pieces: list[str], words: list[str], counts: np.ndarray) -> LanguageModel:
     """Learn from how often each word occurs in each language (``counts``: words by languages)."""
@@ -216,3 +236,20 @@ def predicted(text: Column, model: Broadcast) -> Column:
         return pd.DataFrame({"lang_pred": languages, "score": scores})
 
     return of(text)
+
+
+def language_fit(text: Column, model: Broadcast) -> Column:
+    """How well each whole text fits its likeliest language: log-probability per character.
+
+    Null for null texts and texts without a letter; zero for all others if the
+    model knows no language.
+    """
+
+    @pandas_udf("double")
+    def of(texts: pd.Series) -> pd.Series:
+        found: list[float | None] = []
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            found += model.value.fits(texts.iloc[first : first + TEXTS_AT_ONCE].to_list())
+        return pd.Series(found, dtype="Float64")
+
+    return of(text)
