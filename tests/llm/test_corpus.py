@@ -93,6 +93,16 @@ def test_archives_round_trip(spark, tmp_path):
         assert gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n")
 
 
+def test_archives_named_alike_up_to_a_dot_are_all_kept(spark, tmp_path):
+    # So many small files that tasks read several each.
+    pages = spark.createDataFrame([(i, f"http://h/{i}", f"page {i}") for i in range(40)], "page_id long, url string, html string")
+    (tmp_path / "streams").mkdir()
+    for i, row in enumerate(warc.warc_records(pages).collect()):
+        (tmp_path / f"streams/crawl.{i:02}.warc.gz").write_bytes(gzip.compress(f"{row['record']}\r\n\r\n".encode()))
+    index = warc.normalise_archives(spark, f"{tmp_path}/streams", f"{tmp_path}/members")
+    assert sorted(r["payload"].decode() for r in warc.read_records(index).collect()) == sorted(f"page {i}" for i in range(40))
+
+
 def test_pipeline_keeps_one_of_each_text(spark, tmp_path):
     rand = random.Random(9)
     texts = [made_up_text(rand, lang, 60) for lang in SYLLABLES for _ in range(40)]

@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import count
 from typing import BinaryIO
 
 import pandas as pd
@@ -160,8 +161,12 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
 
     def rewrite(batches):
         attempt = TaskContext.get().taskAttemptId()
+        # Names may be alike up to their first dot, so a task numbers its archives.
+        numbers = count()
         for batch in batches:
-            names = [f"{target}/{os.path.basename(p).split('.')[0]}-{attempt}.warc.gz" for p in batch["path"]]
+            names = [
+                f"{target}/{os.path.basename(p).split('.')[0]}-{attempt}-{next(numbers)}.warc.gz" for p in batch["path"]
+            ]
             yield pd.DataFrame({"index": [normalise_archive(p, n) for p, n in zip(batch["path"], names)]})
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
