@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +121,20 @@ def test_stream_job_documents_merge_the_served_ones(spark, small_dir):
     want = state.merge_documents(read_table(spark, small_dir, "device_docs"), as_of)
     rounded = [F.col("devicename"), F.round("trailing_15_min_temperature", 9), F.col("window_end")]
     assert _bag(docs.select(*rounded)) == _bag(want.select(*rounded))
+
+
+def test_live_feed_prints_every_reading_within_the_tasks(small_dir, tmp_path):
+    # A process of its own, whose error output holds what its tasks print.
+    program = f"""
+from pyspark.sql import SparkSession
+from thermotide.streaming import runs
+spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "4").config("spark.checkpoint.dir", {str(tmp_path)!r}).getOrCreate())
+print("readings", runs.live_reading_feed(spark, {small_dir!r}).count())
+spark.stop()
+"""
+    done = subprocess.run(
+        [sys.executable, "-c", program], cwd=Path(runs.__file__).parents[2], capture_output=True, text=True, check=True, timeout=300
+    )
+    printed = [line for line in done.stderr.splitlines() if '{"' in line and '"devicename":' in line]
+    assert f"readings {len(printed)}" in done.stdout.splitlines() and printed

@@ -90,18 +90,23 @@ def sensor_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_reading_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print each located reading to the console as it arrives.
+    """Print each located reading as it arrives, as a line of JSON.
 
-    The console sink shows every row of a micro-batch, untruncated.  It brings
-    them to the driver, so a micro-batch is one landed file.  Returns
-    the staged readings that were printed.
+    The tasks print, so the lines stand in the executors' error output (in
+    local mode, that of this process) and no reading passes through the
+    driver.  Returns the staged readings that were printed.
     """
     job = sensor_stream(spark, data_dir)
     job.run_available_now(("readings",))
     readings = job.table("readings").select(*schemas.LOCATED_COLUMNS)
+
+    def show(row):
+        print(row["line"], flush=True)
+
     printer = (
-        spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(job.out("readings"))
-        .writeStream.format("console").option("numRows", 2**31 - 1).option("truncate", False)
+        spark.readStream.schema(readings.schema).parquet(job.out("readings"))
+        .select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+        .writeStream.foreach(show)
         .option("checkpointLocation", job.checkpoint("console")).trigger(availableNow=True).start()
     )
     printer.awaitTermination()
