@@ -15,6 +15,7 @@ from thermotide.llm import (
     exact_copies,
     language_id,
     packing,
+    quality_rules,
     shards,
     simhash,
     token_counts,
@@ -157,3 +158,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str, policy: str = "standard") -> DataFrame:
+    """Measurements of every document, and whether it passes the base rules and those of ``policy``."""
+    ledger = quality_rules.rule_ledger(_table(spark, data_dir, "documents"))
+    base = quality_rules.passes("base")
+    return ledger.select("*", (~base).alias("base_failed"), (base & quality_rules.passes(policy)).alias("kept"))

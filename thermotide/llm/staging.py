@@ -34,11 +34,12 @@ def placed(df: DataFrame, order: list[Column], name: str, job: str, amount: str
     """df with column ``name``: how many rows stand before each one in the whole order.
 
     With ``amount``, a column of integers, it is their sum over the rows before.
+    An empty ``order`` takes df as it stands, sorted already.
     The rows are range-sorted and written with their place in their partition;
     only one total of each partition is brought together.
     """
     at, block, before = (free_name(df, x) for x in ("at", "block", "before"))
-    rows = stage(df.orderBy(*order).withColumn(at, F.monotonically_increasing_id()), job)
+    rows = stage((df.orderBy(*order) if order else df).withColumn(at, F.monotonically_increasing_id()), job)
     rows = rows.withColumn(block, F.shiftright(at, _BLOCK_BIT))
     totals = rows.groupBy(block).agg((F.sum(amount) if amount else F.count("*")).alias(before))
     earlier = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
