@@ -121,3 +121,23 @@ def test_near_vectors_match_brute_force(spark, monkeypatch, tile_rows):
     found = vector_links.near_vectors(table).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == want
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found)
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_one_row_of_each_group_stays_as_it_is(spark, tmp_path, stored):
+    words = " ".join(f"w{i}" for i in range(300))
+    texts = [words, words, f"{words} end", None, "", "other words entirely here", words]
+    rows = [(i if i < 6 else 0, t, "old", i, -i, None) for i, t in enumerate(texts)]
+    names = "doc_id long, text string, kept string, fingerprint long, component_id long, keep_id long"
+    docs = spark.createDataFrame(rows, names)
+    if stored:
+        docs.repartition(3).write.parquet(f"{tmp_path}/docs")
+        docs = spark.read.parquet(f"{tmp_path}/docs")
+    exact = exact_copies.without_copies(docs)
+    near = simhash.without_near_copies(docs)
+    assert exact.columns == near.columns == docs.columns
+    exact, near = ([tuple(r) for r in found.collect()] for found in (exact, near))
+    assert set(exact + near) <= set(rows)
+    assert sorted(r[0] for r in exact) == [0, 2, 3, 5]
+    assert sorted(r[0] for r in near) == [0, 3, 5]
+    assert exact_copies.without_copies(docs.limit(0)).isEmpty() and simhash.without_near_copies(docs.limit(0)).isEmpty()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.llm.staging import free_name, stage
+from thermotide.llm.staging import free_name, stage, told_apart
 
 # Bytes read in the first step; each later step reads this many times more.
 FIRST_BYTES = 128
@@ -25,7 +25,7 @@ def normalised(text: Column) -> Column:
 def _splits(rows: DataFrame, job: str) -> DataFrame | None:
     """(row, first, size) for each row of ``rows`` (row, id, bytes) that has a copy."""
     ended = None
-    rows = rows.withColumn("group", F.lit(0).cast("bigint"))
+    rows = rows.withColumn("group", F.lit(0))
     start, width = 1, FIRST_BYTES
     while True:
         digits = rows.withColumn("digit", F.substring("bytes", start, width))
@@ -55,6 +55,15 @@ def _splits(rows: DataFrame, job: str) -> DataFrame | None:
         start, width = start + width, width * GROWTH
 
 
+def _with_copies(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, str]:
+    """docs with a column that tells its rows apart, (row, first, size) of those with a copy, and that column's name."""
+    row = free_name(docs, "row")
+    docs = told_apart(docs, row, "exact-copies")
+    text = normalised(F.col(text_col)).cast("binary")
+    rows = docs.select(F.col(row).alias("row"), F.col(id_col).alias("id"), text.alias("bytes"))
+    return docs, _splits(rows, "exact-copies-split"), row
+
+
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row of docs with ``keep_id``, ``group_size`` and ``kept``.
 
@@ -63,12 +72,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     no copy has an id.  Null and empty texts are equal.  Columns of these names
     are replaced; an empty table gives an empty result.
     """
-    row = free_name(docs, "row")
-    docs = stage(docs.withColumn(row, F.monotonically_increasing_id()), "exact-copies")
-    text = normalised(F.col(text_col)).cast("binary")
-    copies = _splits(
-        docs.select(F.col(row).alias("row"), F.col(id_col).alias("id"), text.alias("bytes")), "exact-copies-split"
-    )
+    docs, copies, row = _with_copies(docs, id_col, text_col)
     first, size = free_name(docs, "first"), free_name(docs, "size")
     copies = copies.select(F.col("row").alias(row), F.col("first").alias(first), F.col("size").alias(size))
     return (
@@ -78,3 +82,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .withColumn("kept", F.col(first).isNull() | (F.col(f"{first}.row") == F.col(row)))
         .drop(row, first, size)
     )
+
+
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of docs that ``mark_copies`` would keep, with their columns as they are."""
+    docs, copies, row = _with_copies(docs, id_col, text_col)
+    return docs.join(copies.where("first.row <> row").select(F.col("row").alias(row)), row, "left_anti").drop(row)

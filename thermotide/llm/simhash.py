@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from thermotide.llm.components import connected_components
-from thermotide.llm.staging import free_name, stage
+from thermotide.llm.staging import free_name, stage, told_apart
 from thermotide.llm.tiles import tiled
 
 # Generator polynomial of the binary Golay code: x^11+x^9+x^7+x^6+x^5+x+1.
@@ -206,3 +206,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", max_bits: int = MAX_BIT
         .withColumn("kept", F.col(row) == F.col(f"{keep}.row"))
         .drop(row, keep)
     )
+
+
+def without_near_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """The rows of docs that ``near_copies`` would keep, with their columns as they are."""
+    row = free_name(docs, "row")
+    docs = told_apart(docs, row, "near-copies-docs")
+    texts = docs.select(F.col(row).alias("place"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kept = near_copies(with_fingerprint(texts, "text", shingle_words).drop("text"), "id", max_bits).where("kept")
+    return docs.join(kept.select(F.col("place").alias(row)), row, "left_semi").drop(row)

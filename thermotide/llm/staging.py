@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,21 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def told_apart(df: DataFrame, name: str, job: str) -> DataFrame:
+    """df with column ``name``, which differs between any two rows and stays the same on every reading.
+
+    Rows of a table just read from files are told apart by their place there,
+    so nothing is written.  Any other df is written first and its rows numbered.
+    """
+    if df._jdf.queryExecution().analyzed().children().isEmpty():
+        place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+        try:
+            return df.select("*", place.alias(name))
+        except AnalysisException:
+            pass  # Not a table of files.
+    return stage(df.withColumn(name, F.monotonically_increasing_id()), job)
+
+
 def placed(df: DataFrame, order: list[Column], name: str, job: str, amount: str | None = None) -> DataFrame:
     """df with column ``name``: how many rows stand before each one in the whole order.
 
