@@ -6,16 +6,17 @@ This module reads and writes that text with built-in Spark SQL functions only
 (regular expressions, ``transform`` and ``unhex``), so parsing and formatting
 run inside the JVM next to the rest of the plan, never in a Python worker.
 
-Supported literal forms: single- or double-quoted ``str`` (optional ``u``
-prefix) and ``bytes`` (``b`` prefix) literals with every escape Python
-defines except ``\\N{...}``, decimal int and float literals with an optional
-sign and ``_`` separators, hex/octal/binary ints, ``None``, ``True`` and
-``False``.  Raw, triple-quoted and implicitly concatenated strings, and
-nested containers, are not accepted; such text counts as malformed.
+The flat form read here has one-line ``str`` (optional ``u`` prefix) and
+``bytes`` literals, numbers, ``None``, ``True`` and ``False`` as values, which is
+what producers write.  Texts with other values, such as lists or raw strings, are
+first reduced to this form by :mod:`thermotide.functions.nested`.  The escape
+``\\N{...}`` is not supported; text with it counts as malformed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,39 +27,40 @@ from pyspark.sql import functions as F
 _HEX = "[0-9a-fA-F]"
 
 
-def _str_body(q: str) -> str:
-    """Characters and escapes allowed inside a one-line str literal quoted by q."""
+def str_item(q: str) -> str:
+    """A character or escape of a one-line str literal quoted by q."""
     return (
-        rf"(?:[^{q}\\\n\r\x00]|\\x{_HEX}{{2}}|\\u{_HEX}{{4}}|\\U{_HEX}{{8}}"
-        rf"|\\[^xuUN\n\r\x00]|\\\r?\n|\\\r)*+"
+        rf"[^{q}\\\n\r\x00]|\\x{_HEX}{{2}}|\\u{_HEX}{{4}}|\\U{_HEX}{{8}}"
+        rf"|\\[^xuUN\n\r\x00]|\\\r?\n|\\\r"
     )
 
 
-def _bytes_body(q: str) -> str:
-    """ASCII characters and escapes allowed inside a bytes literal quoted by q."""
+def bytes_item(q: str) -> str:
+    """An ASCII character or escape of a one-line bytes literal quoted by q."""
     plain = r"\x01-\x09\x0b\x0c\x0e-\x7f"
-    return (
-        rf"(?:[{plain}&&[^{q}\\]]|\\x{_HEX}{{2}}|\\[{plain}&&[^x]]|\\\r?\n|\\\r)*+"
-    )
+    return rf"[{plain}&&[^{q}\\]]|\\x{_HEX}{{2}}|\\[{plain}&&[^x]]|\\\r?\n|\\\r"
 
 
-STR_LITERAL = rf"[uU]?(?:'{_str_body(chr(39))}'|\"{_str_body(chr(34))}\")"
-BYTES_LITERAL = rf"[bB](?:'{_bytes_body(chr(39))}'|\"{_bytes_body(chr(34))}\")"
+STR_LITERAL = "[uU]?(?:" + "|".join(f"{q}(?:{str_item(q)})*+{q}" for q in "'\"") + ")"
+BYTES_LITERAL = "[bB](?:" + "|".join(f"{q}(?:{bytes_item(q)})*+{q}" for q in "'\"") + ")"
 _DIGITS = r"[0-9](?:_?[0-9])*+"
 _EXP = rf"[eE][+-]?{_DIGITS}"
 FLOAT_LITERAL = rf"(?:{_DIGITS}\.(?:{_DIGITS})?(?:{_EXP})?|\.{_DIGITS}(?:{_EXP})?|{_DIGITS}{_EXP})"
 DEC_INT_LITERAL = r"(?:[1-9](?:_?[0-9])*+|0(?:_?0)*+)"
 _OTHER_INT = r"(?:0[xX](?:_?[0-9a-fA-F])++|0[oO](?:_?[0-7])++|0[bB](?:_?[01])++)"
 _SIGN = r"(?:[+-]\s*)?"
-NUMBER_LITERAL = rf"{_SIGN}(?:{FLOAT_LITERAL}|{DEC_INT_LITERAL})(?![0-9a-zA-Z_.])"
-INT_LITERAL = rf"{_SIGN}{DEC_INT_LITERAL}(?![0-9a-zA-Z_.])"
+_END = r"(?![0-9a-zA-Z_.])"
+_IMAGINARY = rf"(?:{FLOAT_LITERAL}|{_DIGITS})[jJ]"
+_REAL = rf"(?:{FLOAT_LITERAL}|{_OTHER_INT}|{DEC_INT_LITERAL})"
+UNSIGNED_NUMBER = rf"(?:{_IMAGINARY}|{_REAL}){_END}"
+NAMED_VALUE = r"(?:None|True|False)(?![0-9a-zA-Z_])"
+NUMBER_LITERAL = rf"{_SIGN}{_REAL}{_END}"
+INT_LITERAL = rf"{_SIGN}(?:{_OTHER_INT}|{DEC_INT_LITERAL}){_END}"
 _VALUE = (
-    rf"(?:{BYTES_LITERAL}|{STR_LITERAL}|{_SIGN}(?:(?:{FLOAT_LITERAL}|{_DIGITS})[jJ]"
-    rf"|{FLOAT_LITERAL}|{_OTHER_INT}|{DEC_INT_LITERAL})(?![0-9a-zA-Z_.])"
-    rf"|(?:None|True|False)(?![0-9a-zA-Z_]))"
+    rf"(?:{BYTES_LITERAL}|{STR_LITERAL}|{_SIGN}(?:{_IMAGINARY}|{_REAL}(?:\s*[+-]\s*{_IMAGINARY})?){_END}|{NAMED_VALUE})"
 )
 PAIR = rf"({STR_LITERAL})\s*:\s*({_VALUE})"
-DICT_LITERAL = rf"^[ \t]*\{{\s*(?:(?:{PAIR}\s*,\s*)*{PAIR}\s*,?\s*)?\}}\s*$"
+DICT_LITERAL = rf"^[ \t]*\{{\s*(?:{PAIR}\s*,\s*)*+(?:{PAIR}\s*)?\}}\s*$"
 
 # Python's single-character escapes and the code each one stands for.
 _ESCAPE_CODES = {
@@ -77,6 +79,11 @@ def _lit(value: str) -> Column:
     return F.lit(value)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing value once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 # ---------------------------------------------------------------------------
 # Decoding literals
 # ---------------------------------------------------------------------------
@@ -126,23 +133,36 @@ def _bytes_token_hex(t: Column) -> Column:
     return rule.otherwise(F.concat(_lit("5C"), F.hex(F.substring(t, 2, 1))))
 
 
-def decode_str_literal(lit: Column) -> Column:
-    """Value of a str literal such as ``'Kid\\'s'`` or ``u"x"``; null if lit is null."""
-    body = F.regexp_extract(lit, r"^[uU]?.([\s\S]*).$", 1)
+def decode_str_body(body: Column) -> Column:
+    """Value of the text between a str literal's quotes."""
     tokens = F.regexp_extract_all(body, _lit(_STR_TOKEN), 0)
     slow = F.decode(F.unhex(F.array_join(F.transform(tokens, _str_token_hex), "")), "UTF-16BE")
-    return F.when(lit.isNull(), F.lit(None).cast("string")).when(
-        F.instr(body, "\\") == 0, body
-    ).otherwise(slow)
+    return F.when(F.instr(body, "\\") == 0, body).otherwise(slow)
+
+
+def bytes_body_hex(body: Column) -> Column:
+    """Hex of the bytes that the text between a bytes literal's quotes stands for."""
+    return F.array_join(F.transform(F.regexp_extract_all(body, _lit(_BYTES_TOKEN), 0), _bytes_token_hex), "")
+
+
+def decode_str_literal(lit: Column) -> Column:
+    """Value of a str literal such as ``'Kid\\'s'`` or ``u"x"``; null if lit is null."""
+    return decode_str_body(F.regexp_extract(lit, r"^[uU]?.([\s\S]*).$", 1))
 
 
 def decode_bytes_literal(lit: Column) -> Column:
-    """Bytes of a bytes literal such as ``b'\\xa4\\xc18'``."""
-    body = F.regexp_extract(lit, r"^[bB].([\s\S]*).$", 1)
-    tokens = F.regexp_extract_all(body, _lit(_BYTES_TOKEN), 0)
-    return F.when(lit.isNull(), F.lit(None).cast("binary")).otherwise(
-        F.unhex(F.array_join(F.transform(tokens, _bytes_token_hex), ""))
-    )
+    """Bytes of a bytes literal such as ``b'\\xa4\\xc18'``; null if lit is null."""
+    return F.unhex(bytes_body_hex(F.regexp_extract(lit, r"^[bB].([\s\S]*).$", 1)))
+
+
+def _whole_number(literal: Column) -> Column:
+    """Decimal text of an int literal in any base."""
+    text = F.regexp_replace(literal, r"[\s_]", "")
+    number = text
+    for letter, base in (("xX", 16), ("oO", 8), ("bB", 2)):
+        digits = F.regexp_extract(text, rf"^[+-]?0[{letter}]([0-9a-fA-F]+)$", 1)
+        number = F.when(digits != "", F.concat(F.regexp_extract(text, "^-?", 0), F.conv(digits, base, 10))).otherwise(number)
+    return number
 
 
 def _last_value(keys: Column, values: Column, name: str) -> Column:
@@ -156,15 +176,16 @@ def _full(pattern: str) -> str:
 
 
 def parse_reading_columns(text: Column) -> dict[str, Column]:
-    """Stage 1 of the record parse: syntax check and the five raw value literals.
+    """Stage 1 of the record parse: the keys and the literals of their values.
 
+    ``text`` is a flat dict literal, or null if the record is malformed.
     Returns columns to add with ``withColumns``; pass the frame on to
     :func:`typed_reading_columns`.  Splitting the stages keeps Catalyst from
     inlining the regular-expression scans into every consumer.
     """
     keys = F.transform(F.regexp_extract_all(text, _lit(PAIR), 1), decode_str_literal)
     return {
-        "_syntax_ok": F.coalesce(text.rlike(DICT_LITERAL), F.lit(False)),
+        "_syntax_ok": text.isNotNull(),
         "_keys": keys,
         "_values": F.regexp_extract_all(text, _lit(PAIR), 2),
     }
@@ -176,7 +197,7 @@ def typed_reading_columns() -> dict[str, Column]:
     raw = {k: _last_value(keys, values, k) for k in ("epoch", "device", "devicename", "RSSI", "advertisement")}
     epoch = F.when(
         raw["epoch"].rlike(_full(NUMBER_LITERAL)),
-        F.regexp_replace(raw["epoch"], r"[\s_]", "").try_cast("double"),
+        _whole_number(raw["epoch"]).try_cast("double"),
     )
     devicename = F.when(raw["devicename"].rlike(_full(STR_LITERAL)), decode_str_literal(raw["devicename"]))
     advertisement = F.when(
@@ -185,7 +206,7 @@ def typed_reading_columns() -> dict[str, Column]:
     device = F.when(raw["device"].rlike(_full(STR_LITERAL)), decode_str_literal(raw["device"]))
     rssi = F.when(
         raw["RSSI"].rlike(_full(INT_LITERAL)),
-        F.regexp_replace(raw["RSSI"], r"[\s_]", "").try_cast("int"),
+        _whole_number(raw["RSSI"]).try_cast("int"),
     )
     return {
         "_p_epoch": F.when(syntax_ok, epoch),
@@ -207,21 +228,24 @@ PARSE_TEMP_COLUMNS = ["_syntax_ok", "_keys", "_values"]
 _NON_PRINTABLE = r"[\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Cn}\p{Zl}\p{Zp}\p{Zs}&&[^ ]]"
 
 
+def _shortest(x: Column) -> Column:
+    """The fewest digits that read back as x, which Java's own text does not always have."""
+    java = x.cast("string")
+    shorter = [F.format_string(f"%.{digits}e", x) for digits in (0, 14, 15, 16)]
+    return F.coalesce(*[F.when(text.try_cast("double") == x, text) for text in shorter], java)
+
+
 def repr_float(x: Column) -> Column:
     """Python ``repr(float)``: shortest round-trip digits, '.0' on whole values."""
+    text = _shortest(x)
     fixed = F.regexp_replace(x.try_cast("decimal(38,21)").cast("string"), r"0+$", "")
     fixed = F.when(fixed.endswith("."), F.concat(fixed, _lit("0"))).otherwise(fixed)
-    java = x.cast("string")  # d.dddE±n outside Java's plain range
-    mantissa = F.regexp_extract(java, r"^(-?)([0-9])\.([0-9]*)E(-?)([0-9]+)$", 0)
-    sign = F.regexp_extract(java, r"^(-?)", 1)
-    lead = F.regexp_extract(java, r"^-?([0-9])\.", 1)
-    frac = F.regexp_replace(F.regexp_extract(java, r"\.([0-9]*)E", 1), r"0+$", "")
-    exp = F.regexp_extract(java, r"E(-?[0-9]+)$", 1).cast("int")
+    exponent = F.regexp_extract(text, r"[eE][+-]?0*([0-9]+)$", 1)
     sci = F.concat(
-        sign, lead,
-        F.when(F.length(frac) > 0, F.concat(_lit("."), frac)).otherwise(_lit("")),
-        _lit("e"), F.when(exp < 0, _lit("-")).otherwise(_lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        F.regexp_replace(F.regexp_extract(text, r"^(.*)[eE]", 1), r"\.?0*$", ""),
+        F.when(text.rlike("[eE]-"), _lit("e-")).otherwise(_lit("e+")),
+        F.when(F.length(exponent) < 2, _lit("0")).otherwise(_lit("")),
+        exponent,
     )
     ax = F.abs(x)
     return (
@@ -229,9 +253,9 @@ def repr_float(x: Column) -> Column:
         .when(F.isnan(x), _lit("nan"))
         .when(x == float("inf"), _lit("inf"))
         .when(x == float("-inf"), _lit("-inf"))
-        .when((x == 0) | ((ax >= 1e-4) & (ax < 1e16)), fixed)
-        .when(mantissa != "", sci)
-        .otherwise(fixed)
+        .when(x == 0, x.cast("string"))  # "0.0" or "-0.0"
+        .when((ax >= 1e-4) & (ax < 1e16), fixed)
+        .otherwise(sci)
     )
 
 

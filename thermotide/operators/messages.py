@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from thermotide.config import MIN_FRAME_BYTES
 from thermotide.functions import pyliteral as lit
+from thermotide.functions.nested import flattened
 from thermotide.functions.sensor import (
     attribute_millis,
     frame_byte,
@@ -43,8 +44,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     else floor of the parsed payload epoch, else the publish time.
     """
     df = messages.withColumn("text", utf8_text(F.col("value")))
-    df = df.withColumns(lit.parse_reading_columns(F.col("text")))
-    df = df.withColumns(lit.typed_reading_columns()).drop(*lit.PARSE_TEMP_COLUMNS)
+    # Few records hold more than plain values; only these take the longer way.
+    flat = F.when(F.col("text").rlike(lit.DICT_LITERAL), F.col("text")).otherwise(flattened(F.col("text")))
+    df = df.withColumn("_flat", flat).withColumns(lit.parse_reading_columns(F.col("_flat")))
+    df = df.withColumns(lit.typed_reading_columns()).drop("_flat", *lit.PARSE_TEMP_COLUMNS)
     p = {c: F.col(f"_p_{c}") for c in ("epoch", "device", "devicename", "rssi", "advertisement", "has_device", "has_rssi")}
     df = df.withColumn("_ok", p["epoch"].isNotNull() & p["devicename"].isNotNull() & p["advertisement"].isNotNull())
     ok = F.col("_ok")
