@@ -17,6 +17,8 @@ from thermotide.config import WINDOW_MINUTES
 # measure name -> (integer column summed, divisor that turns the sum into units)
 MEASURES = {"temperature": ("temperature_tenths", 10.0), "humidity": ("humidity", 1.0)}
 _MINUTE_US = 60_000_000
+# Windows that start within so many minutes are computed together.
+_BLOCK_MINUTES = 240
 
 
 def _minute_index(ts: Column) -> Column:
@@ -27,8 +29,13 @@ def _minute_ts(minute: Column) -> Column:
     return F.timestamp_micros(minute * F.lit(_MINUTE_US))
 
 
-def _minute_sums(readings: DataFrame, sums: dict[str, str]) -> DataFrame:
+def _block(minute: Column) -> Column:
+    return F.floor(minute / F.lit(_BLOCK_MINUTES)).cast("long")
+
+
+def minute_sums(readings: DataFrame, measures: tuple[str, ...] = tuple(MEASURES)) -> DataFrame:
     """Per device and minute with readings: their number ``n`` and the sum of each measure."""
+    sums = {name: MEASURES[name][0] for name in measures}
     return readings.groupBy("devicename", _minute_index(F.col("event_time")).alias("_minute")).agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(F.col(col).cast("long")).alias(f"_s_{name}") for name, col in sums.items()]
     )
@@ -40,9 +47,9 @@ def latest_mean(readings: DataFrame, minutes: int) -> DataFrame:
     The latest window starts with the last minute that has readings, so it
     holds that minute alone and no window needs to be expanded.
     """
-    column, unit = MEASURES["temperature"]
+    _, unit = MEASURES["temperature"]
     last = F.max(F.struct("_minute", "n", "_s_temperature"))
-    return _minute_sums(readings, {"temperature": column}).groupBy("devicename").agg(last.alias("_last")).select(
+    return minute_sums(readings, ("temperature",)).groupBy("devicename").agg(last.alias("_last")).select(
         "devicename",
         (F.col("_last._s_temperature") / (F.col("_last.n") * F.lit(unit))).alias("trailing_15_min_temperature"),
         _minute_ts(F.col("_last._minute") + minutes).alias("window_end"),
@@ -57,21 +64,40 @@ def sliding_means(
     """Batch sliding means for several window lengths in one aggregation.
 
     Readings are summed per device and minute first.  Only those sums are
-    expanded into their (length, window) pairs, from a constant array, and
-    summed again per window.  Output columns: measure, minutes, devicename,
-    window_start, window_end, n, mean.
+    expanded into windows, see :func:`means_of_sums`.
+    """
+    return means_of_sums(minute_sums(readings, measures), minutes, measures)
+
+
+def means_of_sums(
+    sums: DataFrame,
+    minutes: tuple[int, ...] = WINDOW_MINUTES,
+    measures: tuple[str, ...] = ("temperature", "humidity"),
+) -> DataFrame:
+    """Sliding means from sums per device and minute, of which a minute may have several.
+
+    The sums are dealt out by device and block of time, those near a block's
+    border to both sides.  So every window finds all its sums in one task: they
+    are expanded into windows only there and not shuffled again, and a busy
+    device has as few sums in a block as any other.  Output columns: measure,
+    minutes, devicename, window_start, window_end, n, mean.
     """
+    minute, longest = F.col("_minute"), max(minutes)
+    blocks = F.array_distinct(F.array(_block(minute - (longest - 1)), _block(minute)))
+    # A fixed number of tasks: the sums are small, what they expand to is not.
+    tasks = int(sums.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sums.withColumn("_block", F.explode(blocks)).repartition(tasks, "devicename", "_block")
     offsets = F.array(*[F.struct(F.lit(m).alias("minutes"), F.lit(k).alias("k")) for m in minutes for k in range(m)])
-    sums = {name: MEASURES[name][0] for name in measures}
-    expanded = _minute_sums(readings, sums).withColumn("_w", F.explode(offsets)).select(
+    expanded = dealt.withColumn("_w", F.explode(offsets)).select(
         "devicename",
+        "_block",
         "n",
         F.col("_w.minutes").alias("minutes"),
         (F.col("_minute") - F.col("_w.k")).alias("_start"),
-        *[f"_s_{name}" for name in sums],
-    )
-    agg = expanded.groupBy("devicename", "minutes", "_start").agg(
-        F.sum("n").alias("n"), *[F.sum(f"_s_{name}").alias(f"_s_{name}") for name in sums]
+        *[f"_s_{name}" for name in measures],
+    ).where(_block(F.col("_start")) == F.col("_block"))
+    agg = expanded.groupBy("devicename", "_block", "minutes", "_start").agg(
+        F.sum("n").alias("n"), *[F.sum(f"_s_{name}").alias(f"_s_{name}") for name in measures]
     )
     return _long_form(agg, measures, start=_minute_ts(F.col("_start")),
                       end=_minute_ts(F.col("_start") + F.col("minutes")))

@@ -42,6 +42,11 @@ MEANS = (
     "devicename string, window_start timestamp, window_end timestamp, n bigint, mean double, "
     "minutes int, measure string"
 )
+CLIMATE = (
+    "minutes int, devicename string, location string, window_start timestamp, window_end timestamp, n bigint, "
+    "temperature double, temperature_min double, temperature_max double, humidity double"
+)
+MINUTE_SUMS = "devicename string, _minute bigint, n bigint, _s_temperature bigint, _s_humidity bigint"
 QUARANTINE_COLUMNS = ["message_id", "value", "publish_time", "reason"]
 MEAN_LONG_COLUMNS = ["measure", "minutes", "devicename", "window_start", "window_end", "n", "mean"]
 MEAN_COLUMNS = ["devicename", "window_start", "window_end", "n", "mean"]

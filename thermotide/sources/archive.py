@@ -9,6 +9,7 @@ from thermotide.functions.sensor import bucket_name
 
 # Lines per output file; a busy bucket is split over several files.
 DEFAULT_SHARD_ROWS = 1_000_000
+LINES = "value string, window_start string"
 # A record is one line, so line breaks within it are written as an escape character and a letter.
 _ESCAPE = "\x1b"
 _ESCAPED = ((_ESCAPE, "e"), ("\n", "n"), ("\r", "r"))
@@ -47,12 +48,11 @@ def write_archive(lines: DataFrame, path: str, shard_rows: int = DEFAULT_SHARD_R
     )
 
 
+def records(lines: DataFrame) -> DataFrame:
+    """Archive lines with the records as they were before they were written."""
+    return lines.select(_record(F.col("value")).alias("value"), "window_start")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The whole archive: one row per record, as it was written, with its folder's bucket name."""
-    return (
-        spark.read.format("text")
-        .option("basePath", path)
-        .schema("value string, window_start string")
-        .load(path)
-        .select(_record(F.col("value")).alias("value"), "window_start")
-    )
+    return records(spark.read.format("text").option("basePath", path).schema(LINES).load(path))

@@ -34,23 +34,18 @@ def is_complete(spark: SparkSession, root: str, version: int) -> bool:
     return bool(fs.exists(p))
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs(spark, root)
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below path; none if it does not exist."""
+    fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    versions = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            v = int(name[len(_PREFIX):])
-            if is_complete(spark, root, v):
-                versions.append(v)
-    return sorted(versions)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = complete_versions(spark, root)
-    return versions[-1] if versions else None
+    """The highest complete version; only the newest folders are looked into."""
+    numbers = [int(n[len(_PREFIX):]) for n in folder_names(spark, root) if n.startswith(_PREFIX)]
+    return next((v for v in sorted(numbers, reverse=True) if is_complete(spark, root, v)), None)
 
 
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
