@@ -258,6 +258,13 @@ def processed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read_archive(spark, out)
 
 
+def typed_archive(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
+    """Each located reading with its typed columns, in event-time folders of ``file_format`` files."""
+    path = new_run_dir(spark, "typed-archive")
+    archive.write_typed_archive(_located(spark, data_dir).select(*schemas.LOCATED_COLUMNS), path, file_format)
+    return archive.read_typed_archive(spark, path, schemas.LOCATED, file_format)
+
+
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per five-minute bucket: raw and processed lines against quarantine reasons."""
     rows = classified(spark, data_dir).withColumn("window_start", bucket_name(F.col("event_time")))

@@ -24,6 +24,10 @@ DECODED_COLUMNS = [
     "temperature", "humidity", "battery", "packet_counter", "event_time",
 ]
 LOCATED_COLUMNS = DECODED_COLUMNS[:-1] + ["location", "event_time"]
+LOCATED = (
+    "message_id string, epoch double, device string, devicename string, rssi int, advertisement binary, utc string, "
+    "temperature double, humidity int, battery int, packet_counter int, location string, event_time timestamp"
+)
 # Every message after parsing, decoding and the room lookup; jobs stage this
 # once and derive all their outputs from it.
 STAGED_COLUMNS = [

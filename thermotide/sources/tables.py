@@ -37,23 +37,27 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(tasks) if tasks else table
 
 
+def stream_location(spark: SparkSession, path: str) -> dict[str, str]:
+    """Options by which a file stream source reads ``path``.
+
+    Such a source lists folders; a table stored as one file is read as its
+    folder, filtered to that file's name.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if "*" not in path and fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return {"path": str(hpath.getParent()), "pathGlobFilter": hpath.getName()}
+    return {"path": path}
+
+
 def read_stream(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A folder (or file) of Parquet rows of table ``name`` as a stream.
-
-    A file stream source lists folders; a table stored as one file is read
-    as its folder, filtered to that file's name.
-    """
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    """A folder (or file) of Parquet rows of table ``name`` as a stream."""
+    reader = spark.readStream.schema(schemas.TABLES[name]).options(**stream_location(spark, path))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if "*" not in path and fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return reader.option("pathGlobFilter", hpath.getName()).parquet(str(hpath.getParent()))
-    return reader.parquet(path)
+    return reader.format("parquet").load()
 
 
 def checked_locations(locations: DataFrame) -> DataFrame:
