@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from thermotide import schemas
 from thermotide.operators import state
 from thermotide.plans import batch
+from thermotide.sources import snapshots
 from thermotide.sources.tables import read_table
 from thermotide.streaming import producer, runs
+from thermotide.streaming.jobs import DocumentUpsert, KEPT_VERSIONS
 
 
 def _bag(df):
@@ -138,3 +140,63 @@ spark.stop()
     )
     printed = [line for line in done.stderr.splitlines() if '{"' in line and '"devicename":' in line]
     assert f"readings {len(printed)}" in done.stdout.splitlines() and printed
+
+
+def test_reconciliation_adds_late_messages(spark, small_dir):
+    job = runs.sliced_run(spark, small_dir, slices=3, stop_after=1)
+    closed = F.to_timestamp("window_start", "yyyyMMdd'T'HHmm") + F.expr("interval 5 minutes") <= F.lit(_final_watermark(spark, small_dir))
+    want = batch.archive_reconciliation(spark, small_dir)
+    assert _bag(job.reconciliation().select(*want.columns)) == _bag(want.where(closed))
+    # A micro-batch that comes again changes nothing.
+    job._bucket_counts()(job.spark.read.schema(schemas.STAGED).parquet(job.out("staged")), 0)
+    assert _bag(job.reconciliation().select(*want.columns)) == _bag(want.where(closed))
+
+
+def test_missed_readings_are_what_emitted_windows_lack(spark, small_dir):
+    job = runs.sliced_run(spark, small_dir, slices=3)
+    missed = {(r.minutes, r.devicename, r.window_start): (r.readings, r.missed) for r in job.missed_readings().collect()}
+    assert missed
+    for minutes, sink in ((15, "means_15"), (60, "means_60")):
+        emitted = {(r.devicename, r.window_start): r.n for r in job.table(sink).where("measure = 'humidity'").collect()}
+        until = max(start for _, start in emitted)
+        for r in getattr(batch, f"humidity_mean_{minutes}m")(spark, small_dir).where(F.col("window_start") <= until).collect():
+            lacking = r.n - emitted.get((r.devicename, r.window_start), 0)
+            assert missed.get((minutes, r.devicename, r.window_start), (r.n, 0)) == (r.n, lacking)
+
+
+def test_raw_archive_goes_on_with_a_faulty_mapping(spark, table_dir):
+    at = dt.datetime(2024, 3, 5)
+    rows = [(f"m{i}", bytearray(b"x" * (i % 50)), {}, at) for i in range(20_000)]  # Made up, all in one bucket.
+    rows.append(("quiet", bytearray(b"y"), {}, at + dt.timedelta(hours=1)))
+    table_dir("locations", [("a", "x"), ("a", "y")])
+    table_dir("device_docs", [])
+    job = runs.sensor_stream(spark, table_dir("messages", rows))
+    job.run_available_now(("raw_archive",))
+    assert job.archive("raw_archive").count() == len(rows)
+    files = Counter(Path(f).parent.name for f in spark.read.text(job.out("raw_archive")).inputFiles())
+    assert files["window_start=20240305T0000"] > 2 and files["window_start=20240305T0100"] == 1
+
+
+def test_census_counts_detections_that_come_late(spark, table_dir):
+    start = dt.datetime(2024, 3, 16, 12)
+    table_dir("scan_runs", [(1, "node", start, start)])
+    folder = table_dir("detections", [(1, 1.0, "A4:C1:38:01", "a", -60, None)])
+    job = producer.producer_stream(spark, folder)
+    job.start("census", {"availableNow": True}).awaitTermination()
+    assert [(r.device_count, r.record_count) for r in job.census().collect()] == [(1, 1)]
+    late = [(1, 2.0, "A4:C1:38:02", "b", -60, None), (1, 3.0, "A4:C1:38:01", "b", -60, None)]
+    spark.createDataFrame(late, schemas.DETECTIONS).write.mode("append").parquet(job.detections_path)
+    job.start("census", {"availableNow": True}).awaitTermination()
+    assert [(r.device_count, r.record_count) for r in job.census().collect()] == [(1, 2)]
+
+
+def test_document_store_stays_small(spark, tmp_path):
+    root = str(tmp_path / "docs")
+    snapshots.write_version(spark.createDataFrame([], schemas.DEVICE_DOCS), root, 0)
+    upsert = DocumentUpsert(root)
+    start = dt.datetime(2024, 3, 5)
+    for i in range(30):
+        end = start + dt.timedelta(minutes=i)
+        upsert(spark.createDataFrame([(f"d{i % 4}", end, end, 1, float(i), 15, "temperature")], schemas.MEANS).coalesce(1), i)
+    assert len(snapshots.folder_names(spark, root)) == KEPT_VERSIONS + 1
+    assert {r[0]: r[1] for r in snapshots.read_latest(spark, root, schemas.DEVICE_DOCS).collect()} == {f"d{i % 4}": float(i) for i in range(26, 30)}

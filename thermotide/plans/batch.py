@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermotide import schemas
-from thermotide.config import JobOptions, new_run_dir, prepare_session
+from thermotide.config import ARCHIVE_BUCKET_SECONDS, JobOptions, new_run_dir, prepare_session
 from thermotide.operators import detections as det
 from thermotide.operators import messages as msg
 from thermotide.operators import state, windows
-from thermotide.functions.sensor import bucket_name
+from thermotide.functions.sensor import bucket_name, bucket_start
 from thermotide.sources import archive, snapshots
 from thermotide.sources.tables import load_locations, read_input, read_table
 
@@ -236,8 +236,9 @@ def device_docs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def raw_lines(classified_rows: DataFrame) -> DataFrame:
-    return archive.archive_lines(classified_rows.where("valid"), "text")
+def raw_lines(parsed_rows: DataFrame) -> DataFrame:
+    text = msg.utf8_text(F.col("value"))
+    return archive.archive_lines(parsed_rows.where("valid").withColumn("_line", text), "_line")
 
 
 def processed_lines(located_rows: DataFrame) -> DataFrame:
@@ -267,9 +268,16 @@ def typed_archive(spark: SparkSession, data_dir: str, file_format: str = "parque
 
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per five-minute bucket: raw and processed lines against quarantine reasons."""
-    rows = classified(spark, data_dir).withColumn("window_start", bucket_name(F.col("event_time")))
+    return reconciled(classified(spark, data_dir)).drop("latest", "bucket_end")
+
+
+def reconciled(rows: DataFrame) -> DataFrame:
+    """Counts of each five-minute bucket, with its end and its latest event time."""
+    width = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {ARCHIVE_BUCKET_SECONDS})")
     counts = [F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in msg.REASONS]
-    return rows.groupBy("window_start").agg(
+    return rows.groupBy(bucket_name(F.col("event_time")).alias("window_start")).agg(
+        F.max("event_time").alias("latest"),
+        (F.max(bucket_start(F.col("event_time"))) + width).alias("bucket_end"),
         F.count(F.when(F.col("valid"), 1)).alias("raw_records"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("processed_records"),
         *counts,
@@ -341,13 +349,11 @@ def run_sensor_job(
     """
     prepare_session(spark)
     paths = SensorJobPaths(root or new_run_dir(spark, "sensor-job"))
-    rows = classified(spark, data_dir, options.temperature_mode).select(*schemas.STAGED_COLUMNS)
-    rows.write.mode("errorifexists").parquet(paths.staged)
-    staged = spark.read.parquet(paths.staged)
+    rows = classified(spark, data_dir, options.temperature_mode)
     if options.on_error == "fail":
-        first = staged.where(F.col("reason").isNotNull()).select("message_id", "reason").limit(1).collect()
-        if first:
-            raise RuntimeError(f"message {first[0]['message_id']} rejected: {first[0]['reason']}")
+        rows = msg.fail_on_rejects(rows)
+    rows.select(*schemas.STAGED_COLUMNS).write.mode("errorifexists").parquet(paths.staged)
+    staged = spark.read.schema(schemas.STAGED).parquet(paths.staged)
     good = msg.located(staged)
     archive.write_archive(raw_lines(staged), paths.raw_archive)
     archive.write_archive(processed_lines(good), paths.processed_archive)

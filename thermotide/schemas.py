@@ -28,19 +28,25 @@ LOCATED = (
     "message_id string, epoch double, device string, devicename string, rssi int, advertisement binary, utc string, "
     "temperature double, humidity int, battery int, packet_counter int, location string, event_time timestamp"
 )
-# Every message after parsing, decoding and the room lookup; jobs stage this
-# once and derive all their outputs from it.
-STAGED_COLUMNS = [
-    "message_id", "value", "publish_time", "text", "valid", "epoch", "device", "devicename", "rssi",
-    "advertisement", "has_device", "has_rssi", "event_time", "utc", "temperature", "temperature_tenths",
-    "humidity", "battery", "packet_counter", "location", "reason",
+# Every message after parsing and decoding, and then with its room or the reason to reject it.
+# Jobs stage this once and derive all their outputs from it.
+PARSED_COLUMNS = [
+    "message_id", "value", "publish_time", "valid", "ok", "epoch", "device", "devicename", "rssi", "advertisement",
+    "has_device", "has_rssi", "event_time", "frame_ok", "utc", "temperature", "temperature_tenths", "humidity",
+    "battery", "packet_counter",
 ]
-STAGED = (
-    "message_id string, value binary, publish_time timestamp, text string, valid boolean, "
-    "epoch double, device string, devicename string, rssi int, advertisement binary, "
-    "has_device boolean, has_rssi boolean, event_time timestamp, utc string, temperature double, "
-    "temperature_tenths int, humidity int, battery int, packet_counter int, location string, reason string"
+STAGED_COLUMNS = [*PARSED_COLUMNS, "location", "reason"]
+PARSED = (
+    "message_id string, value binary, publish_time timestamp, valid boolean, ok boolean, epoch double, device string, "
+    "devicename string, rssi int, advertisement binary, has_device boolean, has_rssi boolean, event_time timestamp, "
+    "frame_ok boolean, utc string, temperature double, temperature_tenths int, humidity int, battery int, packet_counter int"
 )
+STAGED = f"{PARSED}, location string, reason string"
+RECONCILED = (
+    "window_start string, latest timestamp, bucket_end timestamp, raw_records bigint, processed_records bigint, "
+    "invalid_utf8 bigint, malformed_record bigint, short_frame bigint, unknown_device bigint"
+)
+SCAN_DEVICES = "scan_id bigint, address string, latest struct<epoch: double, name: string>"
 # Partition column last, where a file source places it.
 MEANS = (
     "devicename string, window_start timestamp, window_end timestamp, n bigint, mean double, "

@@ -62,3 +62,9 @@ def write_version(df: DataFrame, root: str, version: int) -> bool:
         return False
     df.write.mode("overwrite").parquet(version_path(root, version))
     return True
+
+
+def remove_version(spark: SparkSession, root: str, version: int) -> None:
+    """Remove a snapshot that the calling job itself has written."""
+    fs, p = _fs(spark, version_path(root, version))
+    fs.delete(p, True)

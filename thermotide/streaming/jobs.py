@@ -1,17 +1,17 @@
 """The sensor job on Structured Streaming.
 
-Messages are parsed, decoded and looked up once, in the *staging* query, which
-writes every message row (good or rejected) to a staged Parquet table through
-Spark's exactly-once file sink.  Every other output is its own query reading
-the staged table as a stream, each with its own checkpoint:
+Messages are parsed and decoded once, in the *staging* query, which writes every
+message row to a staged Parquet table through Spark's exactly-once file sink.
+Every other output is its own query reading the staged table as a stream, each
+with its own checkpoint:
 
 * ``raw_archive`` and ``processed_archive``: text sinks partitioned by the
-  five-minute event-time bucket; no watermark, so late rows are kept.
+  five-minute event-time bucket; no watermark, so late rows are kept.  The raw
+  archive needs no room lookup, so a mistake in the mapping does not stop it.
 * ``quarantine`` and ``readings``: Parquet sinks of the rejected and located rows.
+* ``reconciliation``: what became of each bucket's messages, late ones included.
 * ``means_15``, ``means_30``, ``means_60``: windowed aggregations in append
   mode, both measures in one sink per window length, partitioned by measure.
-* ``late_rows``: the readings that arrived after the watermark had closed some
-  of their windows.
 * ``device_docs``: a third stage reading the 15-minute means sink and
   upserting every micro-batch into versioned device-document snapshots.
 
@@ -22,22 +22,28 @@ table is what keeps the expensive text parse from running once per sink.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermotide import schemas
 from thermotide.config import JobOptions, prepare_session
+from thermotide.functions.sensor import bucket_start
 from thermotide.operators import messages as msg
 from thermotide.operators import state, windows
+from thermotide.plans.batch import processed_lines, raw_lines, reconciled
 from thermotide.sources import archive, snapshots
 from thermotide.sources.tables import read_stream
+from thermotide.streaming.merged import MergedSummary
 
 STAGE_ONE = ("staged",)
-STAGE_TWO = ("raw_archive", "processed_archive", "quarantine", "readings", "means_15", "means_30",
-             "means_60", "late_rows")
+STAGE_TWO = ("raw_archive", "processed_archive", "quarantine", "readings", "reconciliation", "means_15", "means_30",
+             "means_60")
 STAGE_THREE = ("device_docs",)
+# Document versions of a run that are kept for readers.
+KEPT_VERSIONS = 10
 MEAN_SINKS = {15: "means_15", 30: "means_30", 60: "means_60"}
 
 
@@ -53,15 +59,14 @@ def located_after_watermark(rows: DataFrame) -> DataFrame:
     return rows.where(keep)
 
 
-def missed_windows(event_time: Column, watermark_us: Column, minutes: int) -> Column:
-    """How many of a reading's ``minutes``-long windows had closed at its arrival.
+def _bucket_counts(rows: DataFrame) -> DataFrame:
+    return reconciled(rows).withColumn("part", F.substring_index("window_start", "T", 1))
 
-    A window ``[s, s + L)`` is closed once ``s + L <= watermark``; for a
-    reading in minute m that holds for the starts ``m - L + 1 .. wm_minute - L``.
-    """
-    minute = F.floor(F.unix_micros(event_time) / F.lit(60_000_000))
-    wm_minute = F.floor(watermark_us / F.lit(60_000_000))
-    return F.least(F.greatest(wm_minute - minute, F.lit(0)), F.lit(minutes)).cast("int")
+
+def _merged_counts(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in ("raw_records", "processed_records", *msg.REASONS)]
+    latest = F.max("latest").alias("latest")
+    return counts.groupBy("part", "window_start", "bucket_end").agg(latest, *sums)
 
 
 @dataclass
@@ -92,24 +97,26 @@ class SensorStream:
 
     # -- streams -----------------------------------------------------------
 
-    def classified(self) -> DataFrame:
-        """The message stream parsed, decoded and looked up; fails on a reject under 'fail'."""
+    def parsed(self) -> DataFrame:
+        """The message stream parsed and decoded; under 'fail' it stops at a message to reject."""
         prepare_session(self.spark)
         messages = read_stream(self.spark, self.messages_path, "messages", self.max_files_per_trigger)
         if self.parse_partitions:
             messages = messages.repartition(self.parse_partitions)
-        rows = msg.classify(
-            msg.decode_frames(msg.parse_messages(messages), self.options.temperature_mode), self.locations
-        )
+        rows = msg.decode_frames(msg.parse_messages(messages), self.options.temperature_mode)
         if self.options.on_error == "fail":
-            rows = msg.fail_on_rejects(rows)
-        return rows.select(*schemas.STAGED_COLUMNS)
+            rows = msg.fail_on_rejects(msg.classify(rows, self.locations))
+        return rows.select(*schemas.PARSED_COLUMNS)
 
     def staged(self) -> DataFrame:
-        return self.spark.readStream.schema(schemas.STAGED).parquet(self.out("staged"))
+        return self.spark.readStream.schema(schemas.PARSED).parquet(self.out("staged"))
+
+    def classified(self) -> DataFrame:
+        """The staged rows with their room, or the reason to reject them."""
+        return msg.classify(self.staged(), self.locations)
 
     def windowed_means(self, minutes: int) -> DataFrame:
-        rows = self.staged().withWatermark("event_time", self.options.watermark_delay)
+        rows = msg.classify(self.staged().withWatermark("event_time", self.options.watermark_delay), self.locations)
         return windows.stream_sliding_means(located_after_watermark(rows), minutes)
 
     # -- sinks -------------------------------------------------------------
@@ -122,19 +129,17 @@ class SensorStream:
     def start(self, sink: str, trigger: dict) -> StreamingQuery:
         """Start the query that feeds ``sink``."""
         if sink == "staged":
-            return self._writer(self.classified(), sink, trigger).format("parquet").start(self.out(sink))
+            return self._writer(self.parsed(), sink, trigger).format("parquet").start(self.out(sink))
         if sink == "raw_archive":
-            lines = archive.archive_lines(self.staged().where("valid"), "text")
-            return self._text_sink(lines, sink, trigger)
+            return self._text_sink(raw_lines(self._by_bucket(self.staged())), sink, trigger)
         if sink == "processed_archive":
-            good = msg.located(self.staged())
-            lines = archive.archive_lines(good.withColumn("_line", msg.processed_record_text()), "_line")
-            return self._text_sink(lines, sink, trigger)
+            rows = msg.classify(self._by_bucket(self.staged()), self.locations)
+            return self._text_sink(processed_lines(msg.located(rows)), sink, trigger)
         if sink == "quarantine":
-            bad = msg.rejected(self.staged()).select(*schemas.QUARANTINE_COLUMNS)
+            bad = msg.rejected(self.classified()).select(*schemas.QUARANTINE_COLUMNS)
             return self._writer(bad, sink, trigger).format("parquet").start(self.out(sink))
         if sink == "readings":
-            good = msg.located(self.staged()).select(*schemas.LOCATED_COLUMNS)
+            good = msg.located(self.classified()).select(*schemas.LOCATED_COLUMNS)
             return self._writer(good, sink, trigger).format("parquet").start(self.out(sink))
         if sink in MEAN_SINKS.values():
             minutes = {v: k for k, v in MEAN_SINKS.items()}[sink]
@@ -143,10 +148,8 @@ class SensorStream:
                 self._writer(means, sink, trigger).format("parquet").outputMode("append")
                 .partitionBy("measure").start(self.out(sink))
             )
-        if sink == "late_rows":
-            return self._writer(self.staged(), sink, trigger).foreachBatch(
-                LateRowReport(self.out(sink), self.options.watermark_delay)
-            ).start()
+        if sink == "reconciliation":
+            return self._writer(self.classified(), sink, trigger).foreachBatch(self._bucket_counts()).start()
         if sink == "device_docs":
             self._initial_documents()
             means = self.spark.readStream.schema(schemas.MEANS).option("basePath", self.out("means_15")).parquet(
@@ -155,15 +158,20 @@ class SensorStream:
             return self._writer(means, sink, trigger).foreachBatch(DocumentUpsert(self.out(sink))).start()
         raise ValueError(f"unknown sink {sink!r}")
 
-    def _text_sink(self, lines: DataFrame, sink: str, trigger: dict) -> StreamingQuery:
-        """Archive lines, hash-partitioned on their bucket so each task writes its own folders.
+    def _by_bucket(self, staged: DataFrame) -> DataFrame:
+        """Staged rows dealt to tasks in ranges of five-minute buckets.
 
-        A micro-batch is bounded by ``max_files_per_trigger``, so a busy
-        bucket costs one task at most one trigger's worth of its lines.
+        A busy bucket, which on a live feed is the present one, spans several
+        ranges and so is written by several tasks; quiet ones share a task.
         """
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = lines.repartition(tasks, "window_start")
-        return self._writer(spread, sink, trigger).format("text").partitionBy("window_start").start(self.out(sink))
+        return staged.repartitionByRange(tasks, bucket_start(F.col("event_time")), F.col("_metadata.row_index"))
+
+    def _text_sink(self, lines: DataFrame, sink: str, trigger: dict) -> StreamingQuery:
+        return self._writer(lines, sink, trigger).format("text").partitionBy("window_start").start(self.out(sink))
+
+    def _bucket_counts(self) -> MergedSummary:
+        return MergedSummary(self.out("reconciliation"), "buckets", schemas.RECONCILED, _bucket_counts, _merged_counts)
 
     def _initial_documents(self) -> None:
         """Version 0 of the document store is the served documents before the stream."""
@@ -211,18 +219,49 @@ class SensorStream:
         return self.spark.read.parquet(self.out(sink))
 
 
+    def reconciliation(self) -> DataFrame:
+        """Counts per five-minute bucket, of the buckets that the watermark has passed."""
+        counts = self._bucket_counts().read(self.spark)
+        watermark = counts.agg(F.max("latest") - F.expr(f"INTERVAL {self.options.watermark_delay}")).scalar()
+        return counts.where(F.col("bucket_end") <= watermark).drop("latest", "bucket_end")
+
+    def missed_readings(self) -> DataFrame:
+        """Per device and emitted window, the readings that came too late for it.
+
+        Compares the staged readings with what the windowed queries counted.  A
+        window is closed if one that ends as late or later has been emitted; it
+        is missing altogether if all its readings were late.
+        """
+        readings = msg.located(msg.classify(self.spark.read.schema(schemas.PARSED).parquet(self.out("staged")), self.locations))
+        key = ["minutes", "devicename", "window_start", "window_end"]
+        arrived = windows.sliding_means(readings, measures=("temperature",)).select(*key, F.col("n").alias("readings"))
+        emitted = reduce(DataFrame.unionByName, [self.table(sink) for sink in MEAN_SINKS.values()])
+        emitted = emitted.where("measure = 'temperature'").select(*key, F.col("n").alias("counted"))
+        closed = emitted.groupBy("minutes").agg(F.max("window_end").alias("closed_until"))
+        counted = F.coalesce("counted", F.lit(0).cast("bigint"))
+        # One row for each window length.
+        closed_windows = arrived.join(F.broadcast(closed), "minutes").where("window_end <= closed_until").drop("closed_until")
+        return (
+            closed_windows.join(emitted, key, "left")
+            .select(*key, "readings", (F.col("readings") - counted).alias("missed"))
+            .where("missed > 0")
+        )
+
+
 class DocumentUpsert:
     """``foreachBatch`` sink merging emitted 15-minute windows into device documents.
 
     Micro-batch ``b`` writes snapshot version ``b + 1`` from the newest
     complete snapshot.  The temperature rows are picked inside the batch: a
     partition-column filter on the file stream itself breaks Spark's
-    predicate pushdown once a micro-batch has no new files.  A batch whose version is already complete is a replay
-    after a failure and does nothing, so every batch lands exactly once.
+    predicate pushdown once a micro-batch has no new files.  A batch whose version
+    is already complete is a replay after a failure and does nothing, so every
+    batch lands exactly once.  Old versions that this run wrote are removed.
     """
 
     def __init__(self, root: str):
         self.root = root
+        self.written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -233,42 +272,7 @@ class DocumentUpsert:
         current = snapshots.read_latest(spark, self.root, schemas.DEVICE_DOCS)
         merged = state.merge_documents(current, state.latest_window_state(batch))
         snapshots.write_version(merged, self.root, version)
-
-
-class LateRowReport:
-    """``foreachBatch`` sink listing readings that arrived behind the watermark.
-
-    A windowed query's watermark for micro-batch ``b`` is the greatest event
-    time of batches before ``b`` less the delay.  The report keeps that
-    running maximum in a one-row table per batch (``progress/batch=<b>``), so
-    a replayed batch finds the same watermark and rewrites the same rows.
-    The maximum runs over every staged message, as the windowed queries'
-    watermark does.  Output ``rows/batch=<b>``: each late located reading with the watermark it met and
-    how many of its 15, 30 and 60-minute windows were already closed.
-    """
-
-    def __init__(self, root: str, delay: str):
-        self.root = root
-        self.delay = delay
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        progress = f"{self.root}/progress"
-        previous = None
-        if batch_id > 0:
-            earlier = spark.read.schema("max_event_time timestamp, batch bigint").parquet(progress)
-            previous = earlier.where(F.col("batch") < batch_id).agg(F.max("max_event_time")).first()[0]
-        seen = batch.agg(F.max("event_time")).first()[0]
-        running = max([t for t in (previous, seen) if t is not None], default=None)
-        spark.createDataFrame([(running,)], "max_event_time timestamp").write.mode("overwrite").parquet(
-            f"{progress}/batch={batch_id}"
-        )
-        if previous is None:
-            return
-        wm = F.lit(previous).cast("timestamp") - F.expr(f"INTERVAL {self.delay}")
-        wm_us = F.unix_micros(wm)
-        late = msg.located(batch).where(F.col("event_time") < wm).select(
-            "message_id", "devicename", "event_time", wm.alias("watermark"),
-            *[missed_windows(F.col("event_time"), wm_us, m).alias(f"missed_{m}m") for m in MEAN_SINKS],
-        )
-        late.write.mode("overwrite").parquet(f"{self.root}/rows/batch={batch_id}")
+        self.written.append(version)
+        # Readers have some micro-batches' time to finish with an old version.
+        while len(self.written) > KEPT_VERSIONS:
+            snapshots.remove_version(spark, self.root, self.written.pop(0))

@@ -7,9 +7,8 @@ own checkpoint under ``root/_checkpoints/<sink>``:
   exactly-once Parquet file sink, so a stop and restart at any point neither
   loses nor repeats a message.
 * ``quarantine``: publishable detections that carry no thermometer frame.
-* ``census``: the device and record counts of each finished scan.  The stream
-  follows ``scan_runs``; as finished scans arrive, the batch census runs over
-  the detections of those scans alone.
+* ``census``: the devices that each scan discovered, kept current as detections
+  arrive, however late.  Reading the census counts those of finished scans.
 """
 
 from __future__ import annotations
@@ -17,18 +16,29 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermotide import schemas
 from thermotide.config import new_run_dir, prepare_session
 from thermotide.operators import detections as det
 from thermotide.plans.batch import with_message_ids
-from thermotide.sources import snapshots
 from thermotide.sources.tables import input_partitions, read_stream, read_table, table_path
 from thermotide.streaming import feed
+from thermotide.streaming.merged import MergedSummary
 
 PRODUCER_SINKS = ("messages", "quarantine")
-CENSUS_COLUMNS = ["scan_id", "scanner", "started_at", "device_count", "record_count", "batch"]
+# Scans whose devices are stored together; a late detection rewrites those of so many scans.
+SCANS_PER_PART = 10_000
+
+
+def _scan_devices(detections: DataFrame) -> DataFrame:
+    part = F.floor(F.col("scan_id") / SCANS_PER_PART).cast("string")
+    return det.latest_detections(detections).withColumn("part", part)
+
+
+def _merged_devices(devices: DataFrame) -> DataFrame:
+    return devices.groupBy("part", "scan_id", "address").agg(F.max("latest").alias("latest"))
 
 
 @dataclass
@@ -66,15 +76,11 @@ class ProducerStream:
             bad = det.rejected_detections(self.detections())
             return self._writer(bad, sink, trigger).format("parquet").start(self.out(sink))
         if sink == "census":
-            finished = read_stream(self.spark, self.scan_runs_path, "scan_runs").where("stopped_at is not null")
-            return self._writer(finished, sink, trigger).foreachBatch(self._write_census).start()
+            return self._writer(self.detections(), sink, trigger).foreachBatch(self._devices()).start()
         raise ValueError(f"unknown sink {sink!r}")
 
-    def _write_census(self, scans: DataFrame, batch_id: int) -> None:
-        """Count what the batch's scans heard; a repeated batch writes the same rows again."""
-        detections = scans.sparkSession.read.schema(schemas.TABLES["detections"]).parquet(self.detections_path)
-        heard = detections.join(scans.select("scan_id"), "scan_id", "left_semi")
-        det.scan_census(heard, scans).write.mode("overwrite").parquet(f"{self.out('census')}/rows/batch={batch_id}")
+    def _devices(self) -> MergedSummary:
+        return MergedSummary(self.out("census"), "devices", schemas.SCAN_DEVICES, _scan_devices, _merged_devices)
 
     def messages(self) -> DataFrame:
         return self.spark.read.schema(schemas.MESSAGES).parquet(self.out("messages"))
@@ -83,14 +89,10 @@ class ProducerStream:
         return self.spark.read.parquet(self.out("quarantine"))
 
     def census(self) -> DataFrame:
-        rows = f"{self.out('census')}/rows"
-        schema = (
-            "scan_id bigint, scanner string, started_at timestamp, "
-            "device_count bigint, record_count bigint, batch bigint"
-        )
-        if not snapshots.path_exists(self.spark, rows):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(rows).select(*CENSUS_COLUMNS)
+        """Device and record counts of every scan that is over, from all detections so far."""
+        scan_runs = self.spark.read.schema(schemas.SCAN_RUNS).parquet(self.scan_runs_path)
+        devices = self._devices().read(self.spark).select("scan_id", "address", F.col("latest.name").alias("name"))
+        return det.census_of_devices(devices, scan_runs)
 
 
 def _run_in_slices(job: ProducerStream, sinks: tuple[str, ...], detections: DataFrame, feed_dir: str,

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from thermotide import schemas
 from thermotide.config import JobOptions, new_run_dir, prepare_session
-from thermotide.sources import snapshots
 from thermotide.sources.tables import load_locations, input_partitions, read_table, table_path
 from thermotide.streaming import feed
 from thermotide.streaming.jobs import SensorStream, STAGE_ONE, STAGE_THREE, STAGE_TWO
@@ -157,18 +156,16 @@ def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that reached the windowed queries behind their watermark.
+    """Per device and window, how many readings the windowed queries missed because they came late.
 
     The messages are fed in publish order, three slices, so a reading
     published late meets a watermark its event time has fallen behind.
     """
-    job = sliced_run(spark, data_dir, slices=3)
-    rows = f"{job.out('late_rows')}/rows"
-    schema = (
-        "message_id string, devicename string, event_time timestamp, watermark timestamp, "
-        "missed_15m int, missed_30m int, missed_60m int, batch bigint"
-    )
-    if not snapshots.path_exists(spark, rows):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(rows)
+    return sliced_run(spark, data_dir, slices=3).missed_readings()
+
 
+def stream_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive reconciliation as the stream keeps it, for the buckets that are closed."""
+    job = sensor_stream(spark, data_dir)
+    job.run_available_now(("reconciliation",))
+    return job.reconciliation()
