@@ -6,7 +6,7 @@ import base64
 import gzip
 import hashlib
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -124,3 +124,12 @@ def test_language_stage_keeps_texts_that_fit_several_languages_or_have_none_to_f
     assert {r["doc_id"] for r in kept.collect()} == {*range(60), 100, 101}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r["doc_id"] for r in corpus_pipeline.identify_language(spark, unlabelled, "").collect()} == {*range(60), 100, 101, 102}
+
+
+def test_texts_to_learn_from_have_the_lowest_hashes(spark):
+    ids = spark.range(30_000).selectExpr("if(id % 100 < 99, 'en', if(id % 1000 < 900, 'de', 'fr')) as lang", "id")
+    hashes = defaultdict(list)
+    for lang, number, hashed in ids.selectExpr("lang", "id", "xxhash64(id)").collect():
+        hashes[lang].append((hashed, number))
+    expected = {(lang, number) for lang, rows in hashes.items() for _, number in sorted(rows)[:200]}
+    assert {tuple(r) for r in language_id.lowest_hashes(ids, 200).collect()} == expected

@@ -190,6 +190,19 @@ def fit(languages: list[str], pieces: list[str], words: list[str], counts: np.nd
     return model
 
 
+def lowest_hashes(ids: DataFrame, number: int) -> DataFrame:
+    """(lang, id) of the ``number`` rows of each language with the lowest hashes of their ids.
+
+    Twice as many are expected to have a hash in the lowest share of all; only
+    these are put in order, so no task sees more with a longer table.
+    """
+    counts = ids.groupBy("lang").agg(F.count("*").alias("rows"))
+    hashed = F.xxhash64("id")
+    low = ids.join(counts, "lang").where((hashed / F.lit(2.0**64) + 0.5) * F.col("rows") <= 2 * number)
+    by_hash = Window.partitionBy("lang").orderBy(hashed, "id")
+    return low.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= number).select("lang", "id")
+
+
 def learn_languages(
     labelled: DataFrame, tokens: list[str], id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModel:
@@ -199,9 +212,8 @@ def learn_languages(
     or text are left out; without any labelled row the model knows no language.
     """
     labelled = labelled.dropna(subset=[lang_col, text_col])
-    by_hash = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = labelled.select(lang_col, id_col).withColumn("place", F.row_number().over(by_hash))
-    chosen = chosen.where(F.col("place") <= LEARNED_TEXTS).select(id_col).distinct()
+    ids = labelled.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"))
+    chosen = lowest_hashes(ids, LEARNED_TEXTS).select(F.col("id").alias(id_col)).distinct()
 
     @pandas_udf("array<string>")
     def words(texts: pd.Series) -> pd.Series:
