@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import ast
-from collections import Counter
+import datetime as dt
+from collections import Counter, defaultdict
 
 import pytest
 
-from thermotide.plans import batch
+from thermotide.plans import batch, compaction
+from thermotide.sources import archive
+from thermotide.sources.store import TableStore
 
 KEYS = ["epoch", "device", "devicename", "RSSI", "advertisement", "utc", "temperature", "humidity",
         "battery", "packet_counter", "location"]
@@ -60,3 +63,34 @@ def test_replay_equals_direct_means(spark, payload_timed_dir):
     replay = batch.raw_archive_replay(spark, payload_timed_dir).collect()
     direct = batch.temperature_mean_15m(spark, payload_timed_dir).collect()
     assert Counter(tuple(r) for r in replay) == Counter(tuple(r) for r in direct)
+
+
+@pytest.mark.parametrize("max_file_bytes", [10**6, 200])
+def test_compaction_leaves_one_file_per_folder(spark, tmp_path, max_file_bytes):
+    store = TableStore(spark, str(tmp_path / "store"))
+    start = dt.datetime(2024, 3, 5)
+    # Made-up records, repeated ones and one with a line break among them.
+    records = [(f"record {i % 40}\n\u00fc", start + dt.timedelta(minutes=i * 7 % 3000)) for i in range(400)]
+    lines = archive.archive_lines(spark.createDataFrame(records, "text string, event_time timestamp"))
+    expected = Counter(map(tuple, archive.records(lines).collect()))
+    for _ in range(2):
+        compaction.add_lines(store, lines.repartition(5))
+
+    def state():
+        rows = compaction.archived_lines(store).collect()
+        files = defaultdict(set)
+        for r in rows:
+            files[r.window_start].add(r.file)
+        return Counter((r.value, r.window_start) for r in rows), files
+
+    assert state()[0] == expected + expected
+    assert max(len(names) for names in state()[1].values()) > 1
+    compaction.compact_archive(store, max_file_bytes=max_file_bytes)
+    found, files = state()
+    assert found == expected + expected
+    if max_file_bytes > 1000:
+        assert all(len(names) == 1 for names in files.values())
+    assert len(set.union(*files.values())) == sum(len(names) for names in files.values())
+    folders = store.folders()
+    compaction.compact_archive(store, max_file_bytes=max_file_bytes)
+    assert store.folders() == folders

@@ -453,3 +453,11 @@ def scan_census_job(spark: SparkSession, data_dir: str) -> DataFrame:
     census = det.scan_census(_detections(spark, data_dir), read_table(spark, data_dir, "scan_runs"))
     census.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def scanner_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scanning host's scans, failures and yield by day, written as a table and read back."""
+    out = new_run_dir(spark, "scanner-health")
+    health = det.scanner_health(_detections(spark, data_dir), read_table(spark, data_dir, "scan_runs"))
+    health.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(health.schema).parquet(out)

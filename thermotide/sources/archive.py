@@ -49,9 +49,9 @@ def write_archive(lines: DataFrame, path: str, shard_rows: int = DEFAULT_SHARD_R
     _write_folders(lines, path, "text", shard_rows)
 
 
-def records(lines: DataFrame) -> DataFrame:
+def records(lines: DataFrame, *others: str) -> DataFrame:
     """Archive lines with the records as they were before they were written."""
-    return lines.select(_record(F.col("value")).alias("value"), "window_start")
+    return lines.select(_record(F.col("value")).alias("value"), "window_start", *others)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

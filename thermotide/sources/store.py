@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermotide.sources import snapshots
@@ -67,7 +68,11 @@ class TableStore:
             raise RuntimeError(f"{self.root} was changed by another job; run this one again")
 
     def read(self, table: str, schema: str, file_format: str = "parquet", parts: Iterable[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its parts; ``schema`` names the columns wanted, maybe ``part``."""
+        """The rows of a table, or of some of its parts.
+
+        ``schema`` names the columns wanted; ``part`` may be among them, and
+        ``file``, the path of the file that holds the row.
+        """
         return self.read_folders(self.folders(table, parts), table, schema, file_format)
 
     def read_folders(self, folders: list[Folder], table: str, schema: str, file_format: str = "parquet") -> DataFrame:
@@ -75,7 +80,21 @@ class TableStore:
         wanted = StructType.fromDDL(schema)
         if not folders:
             return self.spark.createDataFrame([], wanted)
+        stored = StructType([f for f in wanted if f.name not in ("part", "file")])
+        rows = self._load(folders, table, stored, file_format)
+        return rows.select(*[F.col("_metadata.file_path").alias("file") if c == "file" else F.col(c) for c in wanted.names])
+
+    def files(self, table: str, partitions: str) -> DataFrame:
+        """(part, length, ...) of each file of a table, with the columns that its folders are named by; no file is opened."""
+        folders, names = self.folders(table), StructType.fromDDL(partitions)
+        if not folders:
+            return self.spark.createDataFrame([], f"part string, length bigint, {partitions}")
+        columns = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
+        listed = self._load(folders, table, StructType([*columns, *names]), "binaryFile")
+        return listed.select("part", "length", *names.names)
+
+    def _load(self, folders: list[Folder], table: str, columns: StructType, file_format: str) -> DataFrame:
         base = f"{self.root}/{table}"
-        stored = StructType([f for f in wanted if f.name != "part"]).add("run", "string").add("part", "string")
+        stored = StructType([*columns]).add("run", "string").add("part", "string")
         paths = [f"{base}/run={f.run}/part={f.part}" for f in folders]
-        return self.spark.read.format(file_format).option("basePath", base).schema(stored).load(paths).select(*wanted.names)
+        return self.spark.read.format(file_format).option("basePath", base).schema(stored).load(paths)
