@@ -31,6 +31,7 @@ URL_RULES = (
     ("example.com/de/", "block"),
     ("org/fr/", "allow"),
 )
+ROWS_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 SHARDS = 40
 SEQUENCE_LENGTH = 4096
 END_ID = 2
@@ -87,8 +88,15 @@ def held_out(id_col: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(True))
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Send 1,000 rows at a time to Python workers, since texts are long; a number set by the user stays."""
+    if spark.conf.get(ROWS_AT_ONCE) == "10000":  # Spark's default.
+        spark.conf.set(ROWS_AT_ONCE, "1000")
+
+
 def learned_model(spark: SparkSession, docs: DataFrame):
     """A language model of the documents that are not held out, for every executor."""
+    send_small_batches(spark)
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         tokens = token_counts.model_tokens(file.read())
     return spark.sparkContext.broadcast(language_id.learn_languages(docs.where(~held_out()), tokens))
