@@ -198,7 +198,8 @@ def lowest_hashes(ids: DataFrame, number: int) -> DataFrame:
     """
     counts = ids.groupBy("lang").agg(F.count("*").alias("rows"))
     hashed = F.xxhash64("id")
-    low = ids.join(counts, "lang").where((hashed / F.lit(2.0**64) + 0.5) * F.col("rows") <= 2 * number)
+    # One row for each language; the model, which goes everywhere too, has thousands of numbers for each.
+    low = ids.join(F.broadcast(counts), "lang").where((hashed / F.lit(2.0**64) + 0.5) * F.col("rows") <= 2 * number)
     by_hash = Window.partitionBy("lang").orderBy(hashed, "id")
     return low.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= number).select("lang", "id")
 
