@@ -33,11 +33,12 @@ def _block(minute: Column) -> Column:
     return F.floor(minute / F.lit(_BLOCK_MINUTES)).cast("long")
 
 
-def minute_sums(readings: DataFrame, measures: tuple[str, ...] = tuple(MEASURES)) -> DataFrame:
-    """Per device and minute with readings: their number ``n`` and the sum of each measure."""
+def minute_sums(readings: DataFrame, measures: tuple[str, ...] = tuple(MEASURES), *others: Column) -> DataFrame:
+    """Per device and minute with readings: their number ``n``, the sum of each measure, and ``others``."""
     sums = {name: MEASURES[name][0] for name in measures}
     return readings.groupBy("devicename", _minute_index(F.col("event_time")).alias("_minute")).agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(F.col(col).cast("long")).alias(f"_s_{name}") for name, col in sums.items()]
+        F.count(F.lit(1)).alias("n"), *[F.sum(F.col(col).cast("long")).alias(f"_s_{name}") for name, col in sums.items()],
+        *others,
     )
 
 
@@ -56,6 +57,13 @@ def latest_mean(readings: DataFrame, minutes: int) -> DataFrame:
     )
 
 
+def trailing_mean(measure: str, minutes: int, until: Column) -> Column:
+    """Aggregate over minute sums: the mean of the ``minutes`` before minute ``until``, null if they hold no reading."""
+    inside = (F.col("_minute") >= until - minutes) & (F.col("_minute") < until)
+    n = F.sum(F.when(inside, F.col("n")))
+    return F.sum(F.when(inside, F.col(f"_s_{measure}"))) / (n * F.lit(MEASURES[measure][1]))
+
+
 def sliding_means(
     readings: DataFrame,
     minutes: tuple[int, ...] = WINDOW_MINUTES,

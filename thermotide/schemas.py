@@ -56,6 +56,11 @@ CLIMATE = (
     "minutes int, devicename string, location string, window_start timestamp, window_end timestamp, n bigint, "
     "temperature double, temperature_min double, temperature_max double, humidity double"
 )
+CURRENT_CLIMATE = (
+    "devicename string, location string, last_seen timestamp, trailing_15_min_temperature double, "
+    "trailing_30_min_temperature double, trailing_60_min_temperature double, trailing_15_min_humidity double, "
+    "trailing_30_min_humidity double, trailing_60_min_humidity double"
+)
 MINUTE_SUMS = "devicename string, _minute bigint, n bigint, _s_temperature bigint, _s_humidity bigint"
 QUARANTINE_COLUMNS = ["message_id", "value", "publish_time", "reason"]
 MEAN_LONG_COLUMNS = ["measure", "minutes", "devicename", "window_start", "window_end", "n", "mean"]

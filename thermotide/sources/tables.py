@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from thermotide import schemas
+from thermotide.config import new_run_dir
 
 INPUT_PARTITIONS = "spark.thermotide.inputPartitions"
 
@@ -37,6 +38,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(tasks) if tasks else table
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """df, written under the shared folder and read back, for jobs that use it more than once."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_location(spark: SparkSession, path: str) -> dict[str, str]:
     """Options by which a file stream source reads ``path``.
 
