@@ -56,6 +56,7 @@ CLIMATE = (
     "minutes int, devicename string, location string, window_start timestamp, window_end timestamp, n bigint, "
     "temperature double, temperature_min double, temperature_max double, humidity double"
 )
+DELIVERED_IDS = "window_start string, message_id string, copies bigint, publish_time timestamp, digest string"
 CURRENT_CLIMATE = (
     "devicename string, location string, last_seen timestamp, trailing_15_min_temperature double, "
     "trailing_30_min_temperature double, trailing_60_min_temperature double, trailing_15_min_humidity double, "
