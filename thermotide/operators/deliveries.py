@@ -15,8 +15,8 @@ def delivered_ids(messages: DataFrame) -> DataFrame:
     digest = F.when(F.col("ok"), F.sha2("value", 256)).alias("digest")
     rows = msg.parse_messages(messages).where("publish_time is not null")
     return rows.select("message_id", "publish_time", digest).groupBy(
-        bucket_name(F.col("publish_time")).alias("window_start"), "message_id"
-    ).agg(F.count("*").alias("copies"), F.min("publish_time").alias("publish_time"), F.max("digest").alias("digest"))
+        bucket_name(F.col("publish_time")).alias("window_start"), "message_id", "digest"
+    ).agg(F.count("*").alias("copies"), F.min("publish_time").alias("publish_time"))
 
 
 def delivery_report(ids: DataFrame) -> DataFrame:

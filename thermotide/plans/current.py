@@ -11,13 +11,13 @@ from thermotide.operators import messages as msg
 from thermotide.operators import windows
 from thermotide.plans.batch import classified
 from thermotide.sources import snapshots
-from thermotide.sources.tables import written_once
+from thermotide.sources.tables import load_locations, written_once
 
 
-def current_climate(sums: DataFrame, until: int) -> DataFrame:
+def current_climate(sums: DataFrame, locations: DataFrame, until: int) -> DataFrame:
     """One document per device with readings before minute ``until`` (counted from 1970).
 
-    ``sums`` are minute sums with the room and the latest event time.  A mean
+    ``sums`` are minute sums with the latest event time.  A mean
     without readings in its time is null, so old weather never stays on display.
     """
     means = [
@@ -25,9 +25,8 @@ def current_climate(sums: DataFrame, until: int) -> DataFrame:
         for measure in windows.MEASURES
         for minutes in WINDOW_MINUTES
     ]
-    return sums.where(F.col("_minute") < until).groupBy("devicename").agg(
-        F.max("location").alias("location"), F.max("last_seen").alias("last_seen"), *means
-    )
+    devices = sums.where(F.col("_minute") < until).groupBy("devicename").agg(F.max("last_seen").alias("last_seen"), *means)
+    return devices.join(locations, "devicename").select("devicename", "location", *devices.columns[1:])
 
 
 def current_climate_job(spark: SparkSession, data_dir: str, as_of: str | None = None, root: str | None = None) -> DataFrame:
@@ -38,13 +37,13 @@ def current_climate_job(spark: SparkSession, data_dir: str, as_of: str | None =
     readers see once it is complete.
     """
     readings = msg.located(classified(spark, data_dir))
-    also = F.max("location").alias("location"), F.max("event_time").alias("last_seen")
-    sums = written_once(windows.minute_sums(readings, tuple(windows.MEASURES), *also), "current-climate-minutes")
+    last_seen = F.max("event_time").alias("last_seen")
+    sums = written_once(windows.minute_sums(readings, tuple(windows.MEASURES), last_seen), "current-climate-minutes")
     if as_of is None:
         until = sums.agg(F.max("_minute")).first()[0] or 0
     else:
         until = spark.range(1).select(F.unix_micros(F.lit(as_of).cast("timestamp"))).first()[0] // 60_000_000
     root = root or new_run_dir(spark, "current-climate")
     latest = snapshots.latest_version(spark, root)
-    snapshots.write_version(current_climate(sums, until), root, 0 if latest is None else latest + 1)
+    snapshots.write_version(current_climate(sums, load_locations(spark, data_dir), until), root, 0 if latest is None else latest + 1)
     return snapshots.read_latest(spark, root, schemas.CURRENT_CLIMATE)

@@ -17,8 +17,9 @@ def _hourly(messages: DataFrame) -> DataFrame:
 
 
 def _merged(ids: DataFrame) -> DataFrame:
-    least, digest = F.min("publish_time").alias("publish_time"), F.max("digest").alias("digest")
-    return ids.groupBy("part", "window_start", "message_id").agg(F.sum("copies").alias("copies"), least, digest)
+    return ids.groupBy("part", "window_start", "message_id", "digest").agg(
+        F.sum("copies").alias("copies"), F.min("publish_time").alias("publish_time")
+    )
 
 
 def delivered(root: str) -> MergedSummary:
