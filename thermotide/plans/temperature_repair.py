@@ -56,8 +56,7 @@ def correct_temperatures(store: TableStore) -> None:
     if not wrong:
         return
     before = [f for f in folders if f.part in wrong]
-    lines = store.read_folders(before, TABLE, _LINES, "text")
-    after = lines.select(corrected.alias("value"), "part").hint("rebalance", "part")
+    after = lines.where(F.col("part").isin(wrong)).select(corrected.alias("value"), "part").hint("rebalance", "part")
     store.publish(add=store.write(after, TABLE, "text"), drop=before)
 
 

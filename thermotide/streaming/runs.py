@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from thermotide import schemas
 from thermotide.config import JobOptions, new_run_dir, prepare_session
 from thermotide.sources.tables import load_locations, input_partitions, read_table, table_path
 from thermotide.streaming import feed
-from thermotide.streaming.jobs import SensorStream, STAGE_ONE, STAGE_THREE, STAGE_TWO
+from thermotide.streaming.jobs import MEAN_SINKS, SensorStream, STAGE_ONE, STAGE_THREE, STAGE_TWO
 
 
 def sensor_stream(
@@ -113,24 +114,28 @@ def live_reading_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_in_slices(job: SensorStream, messages: DataFrame, feed_dir: str, slices: int,
-                   stop_after: int | None = None) -> None:
-    """Land the messages slice by slice while every query keeps running.
+                   stop_after: int | None, sinks: tuple[str, ...]) -> None:
+    """Land the messages slice by slice while the queries of ``sinks`` keep running.
 
     After each slice the queries are drained stage by stage, so each
     downstream micro-batch holds one upstream batch.  With ``stop_after`` the
     queries are stopped after that slice has landed but before it is drained,
     and restarted from their checkpoints.
     """
-    queries = {s: job.start(s, {"processingTime": "0 seconds"}) for s in STAGE_ONE + STAGE_TWO + STAGE_THREE}
+    stages = [[s for s in stage if s in sinks] for stage in (STAGE_ONE, STAGE_TWO, STAGE_THREE)]
+
+    def started() -> dict[str, StreamingQuery]:
+        return {s: job.start(s, {"processingTime": "0 seconds"}) for stage in stages for s in stage}
+
+    queries = started()
     try:
         for i, part in enumerate(feed.publish_time_slices(messages, slices)):
             feed.land_slice(part, feed_dir, i)
             if stop_after is not None and i == stop_after:
                 for q in queries.values():
                     q.stop()
-                queries = {s: job.start(s, {"processingTime": "0 seconds"})
-                           for s in STAGE_ONE + STAGE_TWO + STAGE_THREE}
-            for stage in (STAGE_ONE, STAGE_TWO, STAGE_THREE):
+                queries = started()
+            for stage in stages:
                 for s in stage:
                     queries[s].processAllAvailable()
     finally:
@@ -138,11 +143,17 @@ def _run_in_slices(job: SensorStream, messages: DataFrame, feed_dir: str, slices
             q.stop()
 
 
-def sliced_run(spark: SparkSession, data_dir: str, slices: int = 3, stop_after: int | None = None) -> SensorStream:
-    """The streaming job fed the messages in ``slices`` publish-time slices."""
+def sliced_run(
+    spark: SparkSession, data_dir: str, slices: int = 3, stop_after: int | None = None, sinks: tuple[str, ...] | None = None
+) -> SensorStream:
+    """The streaming job fed the messages in ``slices`` publish-time slices.
+
+    ``sinks`` limits the run to some outputs (the staging query always runs).
+    """
     root = new_run_dir(spark, "sensor-stream-sliced")
     job = sensor_stream(spark, data_dir, messages_path=feed.feed_glob(f"{root}/feed"), root=root)
-    _run_in_slices(job, read_table(spark, data_dir, "messages"), f"{root}/feed", slices, stop_after)
+    _run_in_slices(job, read_table(spark, data_dir, "messages"), f"{root}/feed", slices, stop_after,
+                   STAGE_ONE + (sinks or STAGE_TWO + STAGE_THREE))
     return job
 
 
@@ -161,7 +172,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     The messages are fed in publish order, three slices, so a reading
     published late meets a watermark its event time has fallen behind.
     """
-    return sliced_run(spark, data_dir, slices=3).missed_readings()
+    return sliced_run(spark, data_dir, slices=3, sinks=tuple(MEAN_SINKS.values())).missed_readings()
 
 
 def stream_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
