@@ -9,9 +9,12 @@ import zlib
 from collections import defaultdict
 
 import pytest
+import tiktoken
+import tokenizers
 import xxhash
 
-from thermotide.llm import jobs
+from thermotide.llm import byte_bpe, jobs, token_counts
+from thermotide.llm.vocabulary import tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +85,61 @@ def test_archived_pages(spark, folder):
     }
     got = [tuple(r) for r in jobs.archived_pages(spark, folder).collect()]
     assert set(got) == want and len(got) == len(want)
+
+
+def _packed_ids(ids):
+    return b"".join(i.to_bytes(4, "little") for i in ids)
+
+
+def test_encoded_documents(spark, folder, texts):
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    want = set()
+    for doc, text in texts.items():
+        ids = library.encode_ordinary(text)
+        digests = (hashlib.sha256(part).hexdigest() for part in (_packed_ids(ids), text.encode()))
+        want.add((doc, len(ids), *digests))
+    got = [tuple(r) for r in jobs.encoded_documents(spark, folder).collect()]
+    assert set(got) == want and len(got) == len(want)
+
+
+def test_document_token_counts(spark, folder, texts):
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        tokens = set(token_counts.model_tokens(file.read()))
+    longest = max(map(len, tokens))
+
+    def greedy(word):
+        at = count = 0
+        while at < len(word):
+            best = next((n for n in range(longest, 0, -1) if word[at : at + n] in tokens and at + n <= len(word)), 0)
+            count += 1 if best else len(word[at].encode())
+            at += best or 1
+        return count
+
+    counts = {word: greedy("\u2581" + word) for text in texts.values() for word in text.split()}
+    want = {(doc, sum(counts[word] for word in text.split())) for doc, text in texts.items()}
+    got = [tuple(r) for r in jobs.document_token_counts(spark, folder).collect()]
+    assert set(got) == want and len(got) == len(want)
+
+
+def test_packed_sequences(spark, folder, texts):
+    library = tokenizers.Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    pieces, sequences = defaultdict(list), defaultdict(list)
+    for r in jobs.packed_sequences(spark, folder).collect():
+        pieces[r.doc_id].append(r)
+        sequences[r.sequence_id].append((r.offset, r.length))
+    assert set(pieces) == set(texts)
+    for doc, text in texts.items():
+        ids, end = [*library.encode(text, add_special_tokens=False).ids, jobs.END_ID], 0
+        for r in sorted(pieces[doc], key=lambda r: r.start):
+            assert r.start == end and r.doc_tokens == len(ids)
+            end += r.length
+            assert r.ids_crc32 == zlib.crc32(_packed_ids(ids[r.start : end]))
+        assert end == len(ids)
+    for placed in sequences.values():
+        end = 0
+        for offset, length in sorted(placed):
+            assert offset == end
+            end += length
+        assert end <= jobs.SEQUENCE_LENGTH
