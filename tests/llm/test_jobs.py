@@ -6,7 +6,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
@@ -143,3 +143,28 @@ def test_packed_sequences(spark, folder, texts):
             assert offset == end
             end += length
         assert end <= jobs.SEQUENCE_LENGTH
+
+
+def test_url_verdicts(spark, folder):
+    want = []
+    for page in spark.read.parquet(f"{folder}/pages.parquet").collect():
+        _, found, rest = (page.url or "").partition("://")
+        host = re.split("[/?#]", rest)[0] if found else ""
+        path = re.split("[?#]", rest[len(host) :])[0] if found else ""
+        host = re.sub("[A-Z]+", lambda m: m[0].lower(), host)
+        fitting = []
+        for rule, verdict in jobs.URL_RULES:
+            name, slash, start = rule.partition("/")
+            if f".{host}".endswith(f".{name}") and path.startswith(slash + start):
+                fitting.append((len(rule), rule, verdict))
+        want.append((page.page_id, host, path, *(max(fitting)[1:] if fitting else (None, "allow"))))
+    assert Counter(tuple(r) for r in jobs.url_verdicts(spark, folder).collect()) == Counter(want)
+    assert len({row[3] for row in want}) > 2
+
+
+def test_languages_are_told_for_held_out_documents_too(spark, folder, texts):
+    got = {r.doc_id: r for r in jobs.document_languages(spark, folder).collect()}
+    assert set(got) == set(texts)
+    for doc, text in texts.items():
+        assert got[doc].held_out == (zlib.crc32(str(doc).encode()) % 5 == 0)
+        assert (got[doc].lang_pred == "und") == (not any(c.isalpha() for c in text)) and 0 <= got[doc].score <= 1
