@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 import tokenizers
@@ -168,3 +169,22 @@ def test_languages_are_told_for_held_out_documents_too(spark, folder, texts):
     for doc, text in texts.items():
         assert got[doc].held_out == (zlib.crc32(str(doc).encode()) % 5 == 0)
         assert (got[doc].lang_pred == "und") == (not any(c.isalpha() for c in text)) and 0 <= got[doc].score <= 1
+
+
+def test_linked_embeddings(spark, folder):
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").collect()
+    units = {}
+    for r in rows:
+        vector = np.array(r.embedding or [0], dtype=np.float64)
+        if r.label is not None and np.isfinite(vector).all() and vector.any():
+            units[r.vec_id] = r.label, vector / np.linalg.norm(vector)
+    links = {
+        a: {b for b, (label_b, y) in units.items() if a != b and label == label_b and len(x) == len(y) and x @ y >= 0.93}
+        for a, (label, x) in units.items()
+    }
+    lowest = {r.vec_id: r.vec_id for r in rows}
+    while (lower := {a: min([low, *(lowest[b] for b in links.get(a, ()))]) for a, low in lowest.items()}) != lowest:
+        lowest = lower
+    want = {(a, len(links.get(a, ())), low, a == low) for a, low in lowest.items()}
+    got = [tuple(r) for r in jobs.linked_embeddings(spark, folder).collect()]
+    assert set(got) == want and len(got) == len(rows)
