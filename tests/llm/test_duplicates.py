@@ -141,3 +141,13 @@ def test_one_row_of_each_group_stays_as_it_is(spark, tmp_path, stored):
     assert sorted(r[0] for r in exact) == [0, 2, 3, 5]
     assert sorted(r[0] for r in near) == [0, 3, 5]
     assert exact_copies.without_copies(docs.limit(0)).isEmpty() and simhash.without_near_copies(docs.limit(0)).isEmpty()
+
+
+def test_tables_as_large_as_the_corpus_are_not_broadcast(spark, tmp_path):
+    rows = [(i, f"made up for this test {i % 7} " * 5) for i in range(50)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    links = simhash.fingerprint_links(simhash.with_fingerprint(docs).select("fingerprint").distinct())
+    for job in (links, simhash.without_near_copies(docs), exact_copies.without_copies(docs)):
+        plan = job._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.llm.staging import stage
+from thermotide.llm.staging import shuffled, stage
 
 
 def _is_settled(links: DataFrame) -> bool:
     """Whether every node points at one root and no root points on."""
-    onward = links.join(links.select(F.col("low").alias("node")), "node", "left_semi")
+    onward = links.join(shuffled(links.select(F.col("low").alias("node"))), "node", "left_semi")
     double = links.groupBy("node").count().where("count > 1")
     return onward.isEmpty() and double.isEmpty()
 
@@ -34,10 +34,10 @@ def connected_components(links: DataFrame, job: str) -> DataFrame:
         both = links.select("node", F.col("low").alias("next")).union(links.select("low", "node"))
         lowest = both.groupBy("node").agg(F.least(F.min("next"), F.col("node")).alias("low"))
         above = (
-            both.where("next > node").join(lowest, "node").select(F.col("next").alias("node"), "low").distinct()
+            both.where("next > node").join(shuffled(lowest), "node").select(F.col("next").alias("node"), "low").distinct()
         )
         lowest = above.groupBy("node").agg(F.min("low").alias("lowest"))
-        below = above.join(lowest, "node")
+        below = above.join(shuffled(lowest), "node")
         links = stage(
             below.where("low > lowest")
             .select(F.col("low").alias("node"), F.col("lowest").alias("low"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermotide.llm.staging import free_name, stage, told_apart
+from thermotide.llm.staging import free_name, shuffled, stage, told_apart
 
 # Bytes read in the first step; each later step reads this many times more.
 FIRST_BYTES = 128
@@ -39,7 +39,7 @@ def _splits(rows: DataFrame, job: str) -> DataFrame | None:
             .where("size > 1")
         )
         split = stage(
-            digits.join(groups, ["group", "digit"]).select(
+            digits.join(shuffled(groups), ["group", "digit"]).select(
                 "row", "id", "first", "size",
                 F.col("first.row").alias("group"),
                 (F.length("digit") < width).alias("ended"),
@@ -76,7 +76,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     first, size = free_name(docs, "first"), free_name(docs, "size")
     copies = copies.select(F.col("row").alias(row), F.col("first").alias(first), F.col("size").alias(size))
     return (
-        docs.join(copies, row, "left")
+        docs.join(shuffled(copies), row, "left")
         .withColumn("keep_id", F.when(F.col(first).isNull(), F.col(id_col)).otherwise(F.col(f"{first}.id")))
         .withColumn("group_size", F.coalesce(size, F.lit(1).cast("bigint")))
         .withColumn("kept", F.col(first).isNull() | (F.col(f"{first}.row") == F.col(row)))
@@ -87,4 +87,5 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of docs that ``mark_copies`` would keep, with their columns as they are."""
     docs, copies, row = _with_copies(docs, id_col, text_col)
-    return docs.join(copies.where("first.row <> row").select(F.col("row").alias(row)), row, "left_anti").drop(row)
+    others = copies.where("first.row <> row").select(F.col("row").alias(row))
+    return docs.join(shuffled(others), row, "left_anti").drop(row)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from thermotide.llm.components import connected_components
-from thermotide.llm.staging import free_name, stage, told_apart
+from thermotide.llm.staging import free_name, shuffled, stage, told_apart
 from thermotide.llm.tiles import tiled
 
 # Generator polynomial of the binary Golay code: x^11+x^9+x^7+x^6+x^5+x+1.
@@ -192,16 +192,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", max_bits: int = MAX_BIT
     first = F.min(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(row).alias("row")))
     classes = stage(docs.groupBy("fingerprint").agg(first.alias("first")), "near-copies-classes")
     components = connected_components(fingerprint_links(classes, max_bits), "near-copies-links")
-    members = classes.join(components, classes["fingerprint"] == components["node"]).select(
+    members = classes.join(shuffled(components), classes["fingerprint"] == components["node"]).select(
         "fingerprint", "component", "first"
     )
     lowest = members.groupBy("component").agg(F.min("first").alias("lowest"))
-    moved = members.join(lowest, "component").select("fingerprint", "lowest")
-    keeps = classes.join(moved, "fingerprint", "left").select(
+    moved = members.join(shuffled(lowest), "component").select("fingerprint", "lowest")
+    keeps = classes.join(shuffled(moved), "fingerprint", "left").select(
         "fingerprint", F.coalesce("lowest", "first").alias(keep := free_name(docs, "keep"))
     )
     return (
-        docs.join(keeps, "fingerprint")
+        docs.join(shuffled(keeps), "fingerprint")
         .withColumn("component_id", F.col(f"{keep}.id"))
         .withColumn("kept", F.col(row) == F.col(f"{keep}.row"))
         .drop(row, keep)
@@ -216,4 +216,4 @@ def without_near_copies(
     docs = told_apart(docs, row, "near-copies-docs")
     texts = docs.select(F.col(row).alias("place"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kept = near_copies(with_fingerprint(texts, "text", shingle_words).drop("text"), "id", max_bits).where("kept")
-    return docs.join(kept.select(F.col("place").alias(row)), row, "left_semi").drop(row)
+    return docs.join(shuffled(kept.select(F.col("place").alias(row))), row, "left_semi").drop(row)

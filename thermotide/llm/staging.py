@@ -23,6 +23,16 @@ def stage(df: DataFrame, job: str, compression: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """df, to be joined without being broadcast.
+
+    Spark judges a written table by its compressed files, and takes exploding and
+    Python columns for no larger than what they start from.  So it would gather
+    tables that grow with the corpus in the driver.
+    """
+    return df.hint("merge")
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, with underscores before it until no column of df has that name."""
     taken = {c.lower() for c in df.columns}

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermotide.llm.staging import shuffled
+
 
 def tiled(rows: DataFrame, group: str, member: Column, tile_rows: int, least: int = 2) -> DataFrame:
     """Spread each group of at least ``least`` rows over tiles of bounded size.
@@ -18,7 +20,7 @@ def tiled(rows: DataFrame, group: str, member: Column, tile_rows: int, least: in
     sizes = rows.groupBy(group).agg(F.count("*").alias("members")).where(F.col("members") >= least)
     parts = F.ceil(F.col("members") / tile_rows)
     return (
-        rows.join(sizes, group)
+        rows.join(shuffled(sizes), group)
         .withColumn("part", F.pmod(F.xxhash64(member), parts).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
         .withColumn("tile_a", F.least("part", "other"))
