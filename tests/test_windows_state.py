@@ -10,9 +10,12 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from thermotide.operators import state
+from thermotide import schemas
+from thermotide.operators import state, windows
 from thermotide.plans import batch
 
 UTC = dt.timezone.utc
@@ -139,3 +142,33 @@ def test_merge_prefers_new_state_on_equal_end(spark):
                                 "devicename string, trailing_15_min_temperature double, window_end timestamp")
     got = {r.devicename: r.trailing_15_min_temperature for r in state.merge_documents(docs, new).collect()}
     assert got == {"a": 3.0, "b": 2.0}
+
+
+def test_open_windows_count_each_reading_once_in_each_window():
+    # Two batches and a late reading, closed step by step, against all windows counted one by one.
+    window = windows.OpenWindows(5, -100, np.empty((0, 3), dtype=np.int64))
+    window.add(np.array([[3, 1, 10], [3, 1, 20], [9, 1, 7]]))
+    runs = [window.close(2)]
+    # A reading of minute 2 is of no more use; one of minute 4 still enters the windows from 3 on.
+    window.add(np.array([[2, 1, 99], [4, 1, 5]]))
+    assert window.sums[:, 0].tolist() == [3, 4, 9] and window.next_end() == 8
+    runs += [window.close(6), window.close(20)]
+    got = {start: (n, s) for first, end, n, s in np.concatenate(runs).tolist() for start in range(first, end)}
+    want = {s: (2, 30) for s in (-1, 0, 1, 2)} | {3: (3, 35), 4: (1, 5)} | {s: (1, 7) for s in range(5, 10)}
+    assert got == want and not len(window.sums)
+    assert len(np.concatenate(runs)) < len(want)
+
+
+def test_runs_of_windows_end_at_midnight(spark):
+    rows = [("a", 1440 * 5 - 3, 1, 200, 50), ("a", 1440 * 5 + 2, 2, 500, 90), ("a", 1440 * 5 + 2, 1, 100, 10)]
+    runs = windows.mean_runs(spark.createDataFrame(rows, schemas.MINUTE_SUMS))
+    assert runs.where("date(window_start) <> date(window_end - make_dt_interval(0, 0, minutes))").isEmpty()
+    want = {}
+    for _, minute, n, tenths, _ in rows:
+        for length in (15, 30, 60):
+            for start in range(minute - length + 1, minute + 1):
+                have = want.get((length, start), (0, 0))
+                want[length, start] = (have[0] + n, have[1] + tenths)
+    each = windows.each_window(runs).where("measure = 'temperature'").withColumn("at", F.unix_seconds("window_start") / 60)
+    assert {(r.minutes, int(r["at"])): (r.n, r["mean"]) for r in each.collect()} == {k: (n, s / (n * 10.0)) for k, (n, s) in want.items()}
+    assert (runs.count(), each.count()) == (24, 120)

@@ -6,7 +6,8 @@ their readings to the archive and the sliding means.  Everything that a run
 changes is published in one step, so it counts exactly once.
 
 The store holds, each in folders by day: ``processed`` (record text in five-minute
-folders), ``sums`` (readings summed per device and minute) and ``means``; and
+folders), ``sums`` (readings summed per device and minute) and ``means`` (runs of windows
+with the same readings); and
 ``quarantine`` by reason.
 """
 
@@ -40,7 +41,7 @@ def _write_means(store: TableStore, sums: list[Folder]) -> list[Folder]:
     # A window belongs to the day it starts on and may end on the next.
     days = new_days | _days_apart(new_days, -1)
     known = store.folders("sums", days | _days_apart(days, 1))
-    means = windows.means_of_sums(store.read_folders(known + sums, "sums", schemas.MINUTE_SUMS))
+    means = windows.mean_runs(store.read_folders(known + sums, "sums", schemas.MINUTE_SUMS))
     dated = means.withColumn("part", _day(F.unix_micros("window_start") / 60_000_000))
     return store.write(dated.where(F.col("part").isin(*days)).hint("rebalance", "part"), "means")
 
@@ -99,4 +100,4 @@ def quarantine(store: TableStore) -> DataFrame:
 
 def sliding_means(store: TableStore) -> DataFrame:
     """All six sliding means of the archived readings."""
-    return store.read("means", schemas.MEANS).select(*schemas.MEAN_LONG_COLUMNS)
+    return windows.each_window(store.read("means", schemas.MEANS))

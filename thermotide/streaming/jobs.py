@@ -10,8 +10,9 @@ with its own checkpoint:
   archive needs no room lookup, so a mistake in the mapping does not stop it.
 * ``quarantine`` and ``readings``: Parquet sinks of the rejected and located rows.
 * ``reconciliation``: what became of each bucket's messages, late ones included.
-* ``means_15``, ``means_30``, ``means_60``: windowed aggregations in append
-  mode, both measures in one sink per window length, partitioned by measure.
+* ``means_15``, ``means_30``, ``means_60``: windowed means in append mode,
+  both measures in one sink per window length, partitioned by measure.
+  Neighbouring windows with the same readings are stored as one row.
 * ``device_docs``: a third stage reading the 15-minute means sink and
   upserting every micro-batch into versioned device-document snapshots.
 
@@ -35,7 +36,7 @@ from thermotide.operators import messages as msg
 from thermotide.operators import state, windows
 from thermotide.plans.batch import processed_lines, raw_lines, reconciled
 from thermotide.sources import archive, snapshots
-from thermotide.sources.tables import read_stream
+from thermotide.sources.tables import read_stream, written_once
 from thermotide.streaming.merged import MergedSummary
 
 STAGE_ONE = ("staged",)
@@ -116,8 +117,10 @@ class SensorStream:
         return msg.classify(self.staged(), self.locations)
 
     def windowed_means(self, minutes: int) -> DataFrame:
-        rows = msg.classify(self.staged().withWatermark("event_time", self.options.watermark_delay), self.locations)
-        return windows.stream_sliding_means(located_after_watermark(rows), minutes)
+        """The means of closed windows as runs; readings are of use until the last window that holds them closes."""
+        delay = f"{self.options.watermark_delay} {minutes} minutes"
+        rows = msg.classify(self.staged().withWatermark("event_time", delay), self.locations)
+        return windows.stream_mean_runs(located_after_watermark(rows), minutes)
 
     # -- sinks -------------------------------------------------------------
 
@@ -213,11 +216,12 @@ class SensorStream:
     def table(self, sink: str) -> DataFrame:
         """A Parquet sink read back through its commit log."""
         if sink in MEAN_SINKS.values():
-            return self.spark.read.schema(schemas.MEANS).option("basePath", self.out(sink)).parquet(
-                self.out(sink)
-            ).select(*schemas.MEAN_LONG_COLUMNS)
+            return windows.each_window(self.mean_runs(sink))
         return self.spark.read.parquet(self.out(sink))
 
+    def mean_runs(self, sink: str) -> DataFrame:
+        """The emitted windows of one length as they are stored, in runs."""
+        return self.spark.read.schema(schemas.MEANS).option("basePath", self.out(sink)).parquet(self.out(sink))
 
     def reconciliation(self) -> DataFrame:
         """Counts per five-minute bucket, of the buckets that the watermark has passed."""
@@ -230,20 +234,24 @@ class SensorStream:
 
         Compares the staged readings with what the windowed queries counted.  A
         window is closed if one that ends as late or later has been emitted; it
-        is missing altogether if all its readings were late.
+        is missing altogether if all its readings were late.  Only the days on
+        which a device's windows lack readings are compared window by window.
         """
         readings = msg.located(msg.classify(self.spark.read.schema(schemas.PARSED).parquet(self.out("staged")), self.locations))
-        key = ["minutes", "devicename", "window_start", "window_end"]
-        arrived = windows.sliding_means(readings, measures=("temperature",)).select(*key, F.col("n").alias("readings"))
-        emitted = reduce(DataFrame.unionByName, [self.table(sink) for sink in MEAN_SINKS.values()])
-        emitted = emitted.where("measure = 'temperature'").select(*key, F.col("n").alias("counted"))
-        closed = emitted.groupBy("minutes").agg(F.max("window_end").alias("closed_until"))
-        counted = F.coalesce("counted", F.lit(0).cast("bigint"))
+        emitted = reduce(DataFrame.unionByName, [self.mean_runs(sink) for sink in MEAN_SINKS.values()])
+        emitted = windows.by_day(emitted.where("measure = 'temperature'"))
         # One row for each window length.
-        closed_windows = arrived.join(F.broadcast(closed), "minutes").where("window_end <= closed_until").drop("closed_until")
+        closed = F.broadcast(emitted.groupBy("minutes").agg(F.max("window_end").alias("closed_until")))
+        arrived = windows.mean_runs(windows.minute_sums(readings, ("temperature",)), measures=("temperature",))
+        arrived = windows.closed_runs(arrived.join(closed, "minutes"), F.col("closed_until")).drop("closed_until")
+        lacking = written_once(windows.fuller_days(windows.by_day(arrived), emitted), "missed-readings")
+        days = lacking.select(*windows.DEVICE_DAY).distinct()
+        counted = windows.each_window(emitted.join(days, windows.DEVICE_DAY, "left_semi"))
+        key = ["minutes", "devicename", "window_start", "window_end"]
         return (
-            closed_windows.join(emitted, key, "left")
-            .select(*key, "readings", (F.col("readings") - counted).alias("missed"))
+            windows.each_window(lacking).select(*key, F.col("n").alias("readings"))
+            .join(counted.select(*key, F.col("n").alias("counted")), key, "left")
+            .select(*key, "readings", (F.col("readings") - F.coalesce("counted", F.lit(0).cast("bigint"))).alias("missed"))
             .where("missed > 0")
         )
 

@@ -1,4 +1,7 @@
-"""The sliding means that a stream has emitted, kept in a store where late readings can still be added."""
+"""The sliding means that a stream has emitted, kept in a store where late readings can still be added.
+
+The store holds runs of windows with the same readings, by day.
+"""
 
 from __future__ import annotations
 
@@ -16,22 +19,10 @@ from thermotide.streaming.jobs import MEAN_SINKS, SensorStream
 from thermotide.streaming.merged import MergedSummary
 
 TABLE = "means"
-_WINDOW = ["measure", "minutes", "devicename", "window_start", "window_end"]
-
-
-def _dated(means: DataFrame) -> DataFrame:
-    return means.withColumn("part", F.date_format("window_start", "yyyy-MM-dd"))
-
-
-def _fullest(means: DataFrame) -> DataFrame:
-    """Of several means of a window, the one with the most readings."""
-    return means.groupBy(*_WINDOW, "part").agg(F.max(F.struct("n", "mean")).alias("best")).select(
-        *_WINDOW, "part", "best.*"
-    )
 
 
 def _stored(job: SensorStream) -> MergedSummary:
-    return MergedSummary(job.out("live_means"), TABLE, schemas.MEANS, _dated, _fullest)
+    return MergedSummary(job.out("live_means"), TABLE, schemas.MEANS, windows.by_day, windows.fullest_windows)
 
 
 def keep_means(job: SensorStream) -> None:
@@ -56,17 +47,19 @@ def add_late_readings(job: SensorStream) -> None:
     store = TableStore(job.spark, job.out("live_means"))
     staged = job.spark.read.schema(schemas.PARSED).parquet(job.out("staged"))
     watermark = staged.agg(F.max("event_time") - F.expr(f"INTERVAL {job.options.watermark_delay}")).scalar()
-    complete = windows.sliding_means(msg.located(msg.classify(staged, job.locations))).where(F.col("window_end") <= watermark)
-    lacking = written_once(_dated(complete.join(live_means(job), [*_WINDOW, "n"], "left_anti")), "late-readings")
+    sums = windows.minute_sums(msg.located(msg.classify(staged, job.locations)))
+    complete = windows.by_day(windows.closed_runs(windows.mean_runs(sums), watermark))
+    known = store.read(TABLE, f"{schemas.MEANS}, part string")
+    lacking = written_once(windows.fuller_days(complete, known), "late-readings")
     days = {row.part for row in lacking.select("part").distinct().collect()}
     if not days:
         return
     before = store.folders(TABLE, days)
     stored = store.read_folders(before, TABLE, f"{schemas.MEANS}, part string")
-    after = _fullest(stored.unionByName(lacking)).hint("rebalance", "part")
+    after = windows.fullest_windows(stored.unionByName(lacking)).hint("rebalance", "part")
     store.publish(add=store.write(after, TABLE), drop=before)
 
 
 def live_means(job: SensorStream) -> DataFrame:
     """The stored means."""
-    return _stored(job).read(job.spark).select(*schemas.MEAN_LONG_COLUMNS)
+    return windows.each_window(_stored(job).read(job.spark))
