@@ -6,6 +6,8 @@ its frame, so the archive alone is enough to put the temperature right.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +31,19 @@ _RECORD = (
 )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with value computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def corrected_record(record: Column) -> Column:
     """The record's text with the temperature that its frame holds; all else stays as it is."""
-    frame = F.hex(lit.decode_bytes_literal(F.regexp_extract(record, _RECORD, 2)))
-    temperature = lit.repr_float(temperature_tenths(frame, "int16") / F.lit(10.0))
-    corrected = F.concat(F.regexp_extract(record, _RECORD, 1), temperature, F.regexp_extract(record, _RECORD, 4))
-    return F.when(record.rlike(_RECORD), corrected).otherwise(record)
+    before, literal, after = (F.regexp_extract(record, _RECORD, group) for group in (1, 2, 4))
+    temperature = _once(
+        F.hex(lit.decode_bytes_literal(literal)),
+        lambda frame: _once(temperature_tenths(frame, "int16") / F.lit(10.0), lit.repr_float),
+    )
+    return F.when(record.rlike(_RECORD), F.concat(before, temperature, after)).otherwise(record)
 
 
 def add_lines(store: TableStore, lines: DataFrame) -> None:
