@@ -172,3 +172,14 @@ def test_runs_of_windows_end_at_midnight(spark):
     each = windows.each_window(runs).where("measure = 'temperature'").withColumn("at", F.unix_seconds("window_start") / 60)
     assert {(r.minutes, int(r["at"])): (r.n, r["mean"]) for r in each.collect()} == {k: (n, s / (n * 10.0)) for k, (n, s) in want.items()}
     assert (runs.count(), each.count()) == (24, 120)
+
+
+def test_more_sums_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(windows, "SUMS_PER_TASK", 1, raising=False)
+    at = dt.datetime(2024, 3, 16, 12, 0, tzinfo=UTC)
+    rows = [(f"sensor {i}", at, 200 + i, 40) for i in range(40)]
+    readings = spark.createDataFrame(rows, "devicename string, event_time timestamp, temperature_tenths int, humidity int")
+    batch.write_mean_tables(readings, f"{tmp_path}/means")
+    tasks = {path.name.split("-")[1] for path in tmp_path.glob("means/*/*/part-*.parquet")}
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert batch.read_mean_tables(spark, f"{tmp_path}/means").count() == len(rows) * 2 * (15 + 30 + 60)

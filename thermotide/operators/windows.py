@@ -22,6 +22,8 @@ MEASURES = {"temperature": ("temperature_tenths", 10.0), "humidity": ("humidity"
 _MINUTE_US = 60_000_000
 # Windows that start on the same day are computed together.
 _BLOCK_MINUTES = 1440
+# Sums per device and minute that one task turns into runs; each may give a dozen rows.
+SUMS_PER_TASK = 200_000
 # What the runs of one device and day have in common.
 DEVICE_DAY = ["part", "measure", "minutes", "devicename"]
 # A minute before all others.
@@ -95,10 +97,17 @@ def means_of_sums(
     return each_window(mean_runs(sums, minutes, measures))
 
 
+def tasks_for(stored_sums: DataFrame) -> int:
+    """The number of tasks for :func:`mean_runs` that keeps the memory of each the same, however many sums are stored."""
+    usual = int(stored_sums.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-stored_sums.count() // SUMS_PER_TASK))
+
+
 def mean_runs(
     sums: DataFrame,
     minutes: tuple[int, ...] = WINDOW_MINUTES,
     measures: tuple[str, ...] = ("temperature", "humidity"),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Sliding means as runs, see :func:`each_window`, from sums per device and minute.
 
@@ -106,12 +115,13 @@ def mean_runs(
     up these changes in order gives every run, so the work follows the number of
     minutes with readings and not the number of windows.  The sums are dealt out
     by device and day, those near midnight to both days; no run crosses midnight.
+    For sums that are stored, :func:`tasks_for` tells the number of ``tasks``.
     """
     minute, longest = F.col("_minute"), max(minutes)
     names = ["n", *[f"_s_{name}" for name in measures]]
     blocks = F.array_distinct(F.array(_block(minute - (longest - 1)), _block(minute)))
     # A fixed number of tasks: the sums are small, what they expand to is not.
-    tasks = int(sums.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(sums.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = sums.withColumn("_block", F.explode(blocks)).repartition(tasks, "devicename", "_block")
     midnight = F.col("_block") * _BLOCK_MINUTES
     changes = F.array(*[

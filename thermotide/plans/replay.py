@@ -41,7 +41,8 @@ def _write_means(store: TableStore, sums: list[Folder]) -> list[Folder]:
     # A window belongs to the day it starts on and may end on the next.
     days = new_days | _days_apart(new_days, -1)
     known = store.folders("sums", days | _days_apart(days, 1))
-    means = windows.mean_runs(store.read_folders(known + sums, "sums", schemas.MINUTE_SUMS))
+    both = store.read_folders(known + sums, "sums", schemas.MINUTE_SUMS)
+    means = windows.mean_runs(both, tasks=windows.tasks_for(both))
     dated = means.withColumn("part", _day(F.unix_micros("window_start") / 60_000_000))
     return store.write(dated.where(F.col("part").isin(*days)).hint("rebalance", "part"), "means")
 
