@@ -27,10 +27,10 @@ SUMS_PER_TASK = 200_000
 # What the runs of one device and day have in common.
 DEVICE_DAY = ["part", "measure", "minutes", "devicename"]
 # A minute before all others.
-_NEVER = -(1 << 53)
+NEVER = -(1 << 53)
 
 
-def _minute_index(ts: Column) -> Column:
+def minute_index(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(_MINUTE_US)).cast("long")
 
 
@@ -45,7 +45,7 @@ def _block(minute: Column) -> Column:
 def minute_sums(readings: DataFrame, measures: tuple[str, ...] = tuple(MEASURES), *others: Column) -> DataFrame:
     """Per device and minute with readings: their number ``n``, the sum of each measure, and ``others``."""
     sums = {name: MEASURES[name][0] for name in measures}
-    return readings.groupBy("devicename", _minute_index(F.col("event_time")).alias("_minute")).agg(
+    return readings.groupBy("devicename", minute_index(F.col("event_time")).alias("_minute")).agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(F.col(col).cast("long")).alias(f"_s_{name}") for name, col in sums.items()],
         *others,
     )
@@ -184,6 +184,16 @@ def closed_runs(runs: DataFrame, until: Column) -> DataFrame:
     )
 
 
+def runs_ended_between(runs: DataFrame, since: int, until: int) -> DataFrame:
+    """Runs without the windows that had ended by minute ``since`` or end after minute ``until``."""
+    length = F.col("minutes").cast("bigint")
+    start = F.greatest(minute_index(F.col("window_start")), F.lit(since) - length + 1)
+    end = F.least(minute_index(F.col("window_end")), F.lit(until))
+    return runs.withColumns({"window_start": _minute_ts(start), "window_end": _minute_ts(end)}).where(
+        F.col("window_start") + F.make_dt_interval(mins=F.col("minutes")) <= F.col("window_end")
+    )
+
+
 def fuller_days(runs: DataFrame, known: DataFrame) -> DataFrame:
     """The runs of those devices' days on which the windows of ``runs`` count more readings than those of ``known``.
 
@@ -290,7 +300,7 @@ def stream_mean_runs(
     def update(key, batches, state):
         passed = state.getCurrentWatermarkMs()
         # Before the first watermark no window is closed.
-        until = passed // 60_000 if passed > 0 else _NEVER
+        until = passed // 60_000 if passed > 0 else NEVER
         closed, held = state.get if state.exists else (until, b"")
         windows = OpenWindows(minutes, closed, np.frombuffer(held, dtype=np.int64).reshape(-1, width))
         runs = windows.close(until)
@@ -308,7 +318,7 @@ def stream_mean_runs(
 
     columns = [F.col(MEASURES[name][0]).cast("long").alias(f"_s_{name}") for name in measures]
     runs = (
-        readings.select("devicename", "event_time", _minute_index(F.col("event_time")).alias("_minute"), *columns)
+        readings.select("devicename", "event_time", minute_index(F.col("event_time")).alias("_minute"), *columns)
         .groupBy("devicename")
         .applyInPandasWithState(
             update,

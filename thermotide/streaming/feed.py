@@ -8,7 +8,7 @@ feed folder in one step, so a streaming file source never sees half a slice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -47,12 +47,17 @@ def land_slice(part: DataFrame, feed_dir: str, index: int) -> str:
     spark = part.sparkSession
     landing = f"{feed_dir}-landing/slice-{index:05d}"
     part.write.mode("errorifexists").parquet(landing)
+    return move_in(spark, landing, f"{feed_dir}/slice-{index:05d}")
+
+
+def move_in(spark: SparkSession, landing: str, folder: str) -> str:
+    """Move a folder that was written elsewhere to its place at once."""
     fs, src = _fs(spark, landing)
-    _, dst = _fs(spark, f"{feed_dir}/slice-{index:05d}")
+    _, dst = _fs(spark, folder)
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
-        raise RuntimeError(f"could not move slice {index} into {feed_dir}")
-    return f"{feed_dir}/slice-{index:05d}"
+        raise RuntimeError(f"could not move {landing} to {folder}")
+    return folder
 
 
 def feed_glob(feed_dir: str) -> str:

@@ -10,8 +10,8 @@ with its own checkpoint:
   archive needs no room lookup, so a mistake in the mapping does not stop it.
 * ``quarantine`` and ``readings``: Parquet sinks of the rejected and located rows.
 * ``reconciliation``: what became of each bucket's messages, late ones included.
-* ``means_15``, ``means_30``, ``means_60``: windowed means in append mode,
-  both measures in one sink per window length, partitioned by measure.
+* ``means_15``, ``means_30``, ``means_60``: windowed means, appended as the
+  watermark closes the windows, both measures in one sink per window length.
   Neighbouring windows with the same readings are stored as one row.
 * ``device_docs``: a third stage reading the 15-minute means sink and
   upserting every micro-batch into versioned device-document snapshots.
@@ -37,6 +37,8 @@ from thermotide.operators import state, windows
 from thermotide.plans.batch import processed_lines, raw_lines, reconciled
 from thermotide.sources import archive, snapshots
 from thermotide.sources.tables import read_stream, written_once
+from thermotide.streaming import closed_means
+from thermotide.streaming.closed_means import ClosedMeans
 from thermotide.streaming.merged import MergedSummary
 
 STAGE_ONE = ("staged",)
@@ -48,18 +50,6 @@ KEPT_VERSIONS = 10
 MEAN_SINKS = {15: "means_15", 30: "means_30", 60: "means_60"}
 
 
-def located_after_watermark(rows: DataFrame) -> DataFrame:
-    """Keep the located readings of a watermarked stream.
-
-    The condition also names ``event_time``.  Spark pushes a filter that does
-    not reference the event-time column below the watermark, which would make
-    the watermark follow the located readings only; this way it follows every
-    message, as the job's event-time rule requires.
-    """
-    keep = F.when(F.col("event_time").isNotNull(), F.col("reason").isNull()).otherwise(F.lit(False))
-    return rows.where(keep)
-
-
 def _bucket_counts(rows: DataFrame) -> DataFrame:
     return reconciled(rows).withColumn("part", F.substring_index("window_start", "T", 1))
 
@@ -116,12 +106,6 @@ class SensorStream:
         """The staged rows with their room, or the reason to reject them."""
         return msg.classify(self.staged(), self.locations)
 
-    def windowed_means(self, minutes: int) -> DataFrame:
-        """The means of closed windows as runs; readings are of use until the last window that holds them closes."""
-        delay = f"{self.options.watermark_delay} {minutes} minutes"
-        rows = msg.classify(self.staged().withWatermark("event_time", delay), self.locations)
-        return windows.stream_mean_runs(located_after_watermark(rows), minutes)
-
     # -- sinks -------------------------------------------------------------
 
     def _writer(self, df: DataFrame, sink: str, trigger: dict):
@@ -146,19 +130,15 @@ class SensorStream:
             return self._writer(good, sink, trigger).format("parquet").start(self.out(sink))
         if sink in MEAN_SINKS.values():
             minutes = {v: k for k, v in MEAN_SINKS.items()}[sink]
-            means = self.windowed_means(minutes)
-            return (
-                self._writer(means, sink, trigger).format("parquet").outputMode("append")
-                .partitionBy("measure").start(self.out(sink))
+            means = ClosedMeans(
+                minutes, self.options.watermark_delay, self.locations, self.out(sink), self.out(f"_open/{sink}")
             )
+            return self._writer(self.staged(), sink, trigger).foreachBatch(means).start()
         if sink == "reconciliation":
             return self._writer(self.classified(), sink, trigger).foreachBatch(self._bucket_counts()).start()
         if sink == "device_docs":
             self._initial_documents()
-            means = self.spark.readStream.schema(schemas.MEANS).option("basePath", self.out("means_15")).parquet(
-                self.out("means_15")
-            )
-            return self._writer(means, sink, trigger).foreachBatch(DocumentUpsert(self.out(sink))).start()
+            return self._writer(self.emitted_means("means_15"), sink, trigger).foreachBatch(DocumentUpsert(self.out(sink))).start()
         raise ValueError(f"unknown sink {sink!r}")
 
     def _by_bucket(self, staged: DataFrame) -> DataFrame:
@@ -221,7 +201,11 @@ class SensorStream:
 
     def mean_runs(self, sink: str) -> DataFrame:
         """The emitted windows of one length as they are stored, in runs."""
-        return self.spark.read.schema(schemas.MEANS).option("basePath", self.out(sink)).parquet(self.out(sink))
+        return closed_means.read_runs(self.spark, self.out(sink))
+
+    def emitted_means(self, sink: str) -> DataFrame:
+        """The same as a stream."""
+        return self.spark.readStream.schema(schemas.MEANS).parquet(closed_means.folders(self.out(sink)))
 
     def reconciliation(self) -> DataFrame:
         """Counts per five-minute bucket, of the buckets that the watermark has passed."""

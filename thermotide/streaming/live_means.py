@@ -27,12 +27,7 @@ def _stored(job: SensorStream) -> MergedSummary:
 
 def keep_means(job: SensorStream) -> None:
     """Take what the stream has emitted since the last call into the store, by day."""
-    spark = job.spark
-    sinks = [
-        spark.readStream.schema(schemas.MEANS).option("basePath", job.out(sink)).parquet(job.out(sink))
-        for sink in MEAN_SINKS.values()
-    ]
-    emitted = reduce(DataFrame.unionByName, sinks)
+    emitted = reduce(DataFrame.unionByName, [job.emitted_means(sink) for sink in MEAN_SINKS.values()])
     query = emitted.writeStream.foreachBatch(_stored(job)).option("checkpointLocation", job.checkpoint("live_means"))
     query.trigger(availableNow=True).start().awaitTermination()
 
