@@ -116,7 +116,8 @@ class SensorStream:
     def start(self, sink: str, trigger: dict) -> StreamingQuery:
         """Start the query that feeds ``sink``."""
         if sink == "staged":
-            return self._writer(self.parsed(), sink, trigger).format("parquet").start(self.out(sink))
+            rows = self._writer(self.parsed(), sink, trigger).option("compression", "zstd")
+            return rows.format("parquet").start(self.out(sink))
         if sink == "raw_archive":
             return self._text_sink(raw_lines(self._by_bucket(self.staged())), sink, trigger)
         if sink == "processed_archive":
