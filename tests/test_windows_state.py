@@ -183,3 +183,13 @@ def test_more_sums_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     tasks = {path.name.split("-")[1] for path in tmp_path.glob("means/*/*/part-*.parquet")}
     assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert batch.read_mean_tables(spark, f"{tmp_path}/means").count() == len(rows) * 2 * (15 + 30 + 60)
+
+
+def test_more_stored_runs_are_compared_by_more_tasks(spark, tmp_path, monkeypatch):
+    start = dt.datetime(2024, 3, 5)
+    rows = [(f"d{i}", start, start + dt.timedelta(minutes=16), 1 + k, float(k), 15, "humidity") for i in range(60) for k in range(2)]
+    windows.by_day(spark.createDataFrame(rows, schemas.MEANS)).write.parquet(str(tmp_path / "runs"))
+    monkeypatch.setattr(windows, "RUNS_PER_TASK", 4)
+    fullest = windows.fullest_windows(spark.read.parquet(str(tmp_path / "runs")))
+    assert fullest.rdd.getNumPartitions() == 30
+    assert {(r.devicename, r.n) for r in fullest.collect()} == {(f"d{i}", 2) for i in range(60)} and fullest.count() == 120

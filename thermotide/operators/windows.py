@@ -24,6 +24,8 @@ _MINUTE_US = 60_000_000
 _BLOCK_MINUTES = 1440
 # Sums per device and minute that one task turns into runs; each may give a dozen rows.
 SUMS_PER_TASK = 200_000
+# Runs that one task compares with others of the same device and day.
+RUNS_PER_TASK = 500_000
 # What the runs of one device and day have in common.
 DEVICE_DAY = ["part", "measure", "minutes", "devicename"]
 # A minute before all others.
@@ -97,10 +99,10 @@ def means_of_sums(
     return each_window(mean_runs(sums, minutes, measures))
 
 
-def tasks_for(stored_sums: DataFrame) -> int:
-    """The number of tasks for :func:`mean_runs` that keeps the memory of each the same, however many sums are stored."""
-    usual = int(stored_sums.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(usual, -(-stored_sums.count() // SUMS_PER_TASK))
+def tasks_for(stored: DataFrame, rows_per_task: int = SUMS_PER_TASK) -> int:
+    """The number of tasks that keeps the memory of each the same, however many sums for :func:`mean_runs` are stored."""
+    usual = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-stored.count() // rows_per_task))
 
 
 def mean_runs(
@@ -209,10 +211,11 @@ def fuller_days(runs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def fullest_windows(runs: DataFrame) -> DataFrame:
-    """Of several means of a window, the one with the most readings; ``runs`` are by day.
+    """Of several means of a window, the one with the most readings; ``runs`` are stored, and by day.
 
     Only where a device's runs of a day overlap are they taken apart into windows.
     """
+    runs = runs.repartition(tasks_for(runs, RUNS_PER_TASK), *DEVICE_DAY)
     length = F.make_dt_interval(mins=F.col("minutes"))
     device_day = Window.partitionBy(*DEVICE_DAY)
     before = F.max("window_end").over(device_day.orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1))

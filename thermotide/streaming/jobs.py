@@ -214,6 +214,12 @@ class SensorStream:
         watermark = counts.agg(F.max("latest") - F.expr(f"INTERVAL {self.options.watermark_delay}")).scalar()
         return counts.where(F.col("bucket_end") <= watermark).drop("latest", "bucket_end")
 
+    def complete_runs(self, measures: tuple[str, ...] = tuple(windows.MEASURES)) -> DataFrame:
+        """What all windows hold when late readings count too, in runs."""
+        readings = msg.located(msg.classify(self.spark.read.schema(schemas.PARSED).parquet(self.out("staged")), self.locations))
+        sums = written_once(windows.minute_sums(readings, measures), "minute-sums")
+        return windows.mean_runs(sums, measures=measures, tasks=windows.tasks_for(sums))
+
     def missed_readings(self) -> DataFrame:
         """Per device and emitted window, the readings that came too late for it.
 
@@ -222,14 +228,14 @@ class SensorStream:
         is missing altogether if all its readings were late.  Only the days on
         which a device's windows lack readings are compared window by window.
         """
-        readings = msg.located(msg.classify(self.spark.read.schema(schemas.PARSED).parquet(self.out("staged")), self.locations))
         emitted = reduce(DataFrame.unionByName, [self.mean_runs(sink) for sink in MEAN_SINKS.values()])
         emitted = windows.by_day(emitted.where("measure = 'temperature'"))
         # One row for each window length.
         closed = F.broadcast(emitted.groupBy("minutes").agg(F.max("window_end").alias("closed_until")))
-        arrived = windows.mean_runs(windows.minute_sums(readings, ("temperature",)), measures=("temperature",))
-        arrived = windows.closed_runs(arrived.join(closed, "minutes"), F.col("closed_until")).drop("closed_until")
-        lacking = written_once(windows.fuller_days(windows.by_day(arrived), emitted), "missed-readings")
+        arrived = self.complete_runs(("temperature",)).join(closed, "minutes")
+        arrived = windows.closed_runs(arrived, F.col("closed_until")).drop("closed_until")
+        arrived = written_once(windows.by_day(arrived), "arrived-readings")
+        lacking = written_once(windows.fuller_days(arrived, emitted), "missed-readings")
         days = lacking.select(*windows.DEVICE_DAY).distinct()
         counted = windows.each_window(emitted.join(days, windows.DEVICE_DAY, "left_semi"))
         key = ["minutes", "devicename", "window_start", "window_end"]

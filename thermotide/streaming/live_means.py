@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermotide import schemas
-from thermotide.operators import messages as msg
 from thermotide.operators import windows
 from thermotide.sources.store import TableStore
 from thermotide.sources.tables import written_once
@@ -35,15 +34,14 @@ def keep_means(job: SensorStream) -> None:
 def add_late_readings(job: SensorStream) -> None:
     """Bring readings that came after their windows had closed into the stored means.
 
-    The staged readings tell what each closed window should hold.  Windows that
-    lack some, or are missing altogether, are replaced; days without such
-    windows are not written again.  A second repair finds nothing to do.
+    The staged readings tell what each closed window should hold.  Where windows
+    lack some, or are missing altogether, the device's day is replaced; days without
+    such windows are not written again.  A second repair finds nothing to do.
     """
     store = TableStore(job.spark, job.out("live_means"))
     staged = job.spark.read.schema(schemas.PARSED).parquet(job.out("staged"))
     watermark = staged.agg(F.max("event_time") - F.expr(f"INTERVAL {job.options.watermark_delay}")).scalar()
-    sums = windows.minute_sums(msg.located(msg.classify(staged, job.locations)))
-    complete = windows.by_day(windows.closed_runs(windows.mean_runs(sums), watermark))
+    complete = written_once(windows.by_day(windows.closed_runs(job.complete_runs(), watermark)), "complete-means")
     known = store.read(TABLE, f"{schemas.MEANS}, part string")
     lacking = written_once(windows.fuller_days(complete, known), "late-readings")
     days = {row.part for row in lacking.select("part").distinct().collect()}
@@ -51,7 +49,8 @@ def add_late_readings(job: SensorStream) -> None:
         return
     before = store.folders(TABLE, days)
     stored = store.read_folders(before, TABLE, f"{schemas.MEANS}, part string")
-    after = windows.fullest_windows(stored.unionByName(lacking)).hint("rebalance", "part")
+    replaced = lacking.select(*windows.DEVICE_DAY).distinct()
+    after = stored.join(replaced, windows.DEVICE_DAY, "left_anti").unionByName(lacking).hint("rebalance", "part")
     store.publish(add=store.write(after, TABLE), drop=before)
 
 
