@@ -51,3 +51,22 @@ def test_only_open_minutes_are_kept_between_batches(spark, tmp_path):
     assert len(ends) == len(want)
     assert {r.end - int(START.timestamp()) // 60: (r.n, r["mean"]) for r in ends} == {e: (n, s / n) for e, (n, s) in want.items()}
     assert all(f.name.endswith(".zstd.parquet") for f in Path(root).glob("batch-*/part-*"))
+
+
+def test_a_micro_batch_is_summed_once(spark, tmp_path):
+    rooms = spark.createDataFrame([("a", "hall")], schemas.TABLES["locations"])
+    rows = [_message(i, "a", i) for i in range(50)]
+    parsed = msg.decode_frames(msg.parse_messages(spark.createDataFrame(rows, schemas.MESSAGES))).select(*schemas.PARSED_COLUMNS)
+    parsed.write.parquet(str(tmp_path / "staged"))
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def read(humidity):
+        seen.add(1)
+        return humidity
+
+    staged = spark.read.schema(schemas.PARSED).parquet(str(tmp_path / "staged"))
+    batch = staged.withColumn("humidity", read("humidity"))
+    ClosedMeans(15, "2 minutes", rooms, str(tmp_path / "means"), str(tmp_path / "open"))(batch, 0)
+    assert seen.value == len(rows)
+    assert windows.each_window(read_runs(spark, str(tmp_path / "means"))).count() > 0

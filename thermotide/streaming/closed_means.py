@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,21 +62,30 @@ class ClosedMeans:
             known = spark.read.schema(_OPEN).parquet(snapshots.version_path(self.state, batch_id))
         closed = known.agg(F.max("closed")).first()[0]
         closed = windows.NEVER if closed is None else closed
-        passed = windows.minute_index(F.col("event_time") - F.expr(f"INTERVAL {self.delay}"))
-        until = max(closed, batch.agg(F.coalesce(F.max(passed), F.lit(windows.NEVER))).first()[0])
-        sums = known.drop("closed").unionByName(self._sums(batch, closed))
-        self._keep_open(sums, until, batch_id + 1)
-        ended = sums.where(F.col("devicename").isNotNull() & (F.col("_minute") < until))
-        runs = windows.mean_runs(ended, (self.minutes,), tasks=windows.tasks_for(batch))
-        landing = f"{self.state}/landing/{uuid.uuid4().hex}"
-        windows.runs_ended_between(runs, closed, until).write.option("compression", "zstd").parquet(landing)
+        # Summed once for all that follows.
+        arrived = self._sums(batch, closed).persist(StorageLevel.DISK_ONLY)
+        try:
+            until = max(closed, arrived.agg(F.coalesce(F.max("_passed"), F.lit(windows.NEVER))).first()[0])
+            sums = known.drop("closed").unionByName(arrived.drop("_passed"))
+            self._keep_open(sums, until, batch_id + 1)
+            ended = sums.where(F.col("devicename").isNotNull() & (F.col("_minute") < until))
+            runs = windows.mean_runs(ended, (self.minutes,), tasks=windows.tasks_for(sums))
+            landing = f"{self.state}/landing/{uuid.uuid4().hex}"
+            windows.runs_ended_between(runs, closed, until).write.option("compression", "zstd").parquet(landing)
+        finally:
+            arrived.unpersist()
         move_in(spark, landing, folder)
 
     def _sums(self, batch: DataFrame, closed: int) -> DataFrame:
-        """Sums of the readings that open windows hold; rejected messages count under no name."""
+        """Sums of the readings that open windows hold, and the minute ``_passed`` by the watermark.
+
+        Rejected messages count under no name.
+        """
         rows = msg.classify(batch, self.locations)
         name = F.when(F.col("reason").isNull(), F.col("devicename"))
-        return windows.minute_sums(rows.withColumn("devicename", name)).where(F.col("_minute") > closed - self.minutes)
+        passed = F.max(windows.minute_index(F.col("event_time") - F.expr(f"INTERVAL {self.delay}"))).alias("_passed")
+        sums = windows.minute_sums(rows.withColumn("devicename", name), tuple(windows.MEASURES), passed)
+        return sums.where(F.col("_minute") > closed - self.minutes)
 
     def _keep_open(self, sums: DataFrame, until: int, version: int) -> None:
         """Keep what later windows hold; the latest message is always among it, so ``closed`` is never lost."""
