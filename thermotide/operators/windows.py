@@ -99,10 +99,10 @@ def means_of_sums(
     return each_window(mean_runs(sums, minutes, measures))
 
 
-def tasks_for(stored: DataFrame, rows_per_task: int = SUMS_PER_TASK) -> int:
+def tasks_for(stored: DataFrame, rows_per_task: int | None = None) -> int:
     """The number of tasks that keeps the memory of each the same, however many sums for :func:`mean_runs` are stored."""
     usual = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(usual, -(-stored.count() // rows_per_task))
+    return max(usual, -(-stored.count() // (rows_per_task or SUMS_PER_TASK)))
 
 
 def mean_runs(
